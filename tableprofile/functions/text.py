@@ -12,6 +12,11 @@ from tableprofile.functions.types import is_floating, is_numeric
 _EXACT_INTEGER_LIMIT = 9007199254740992.0
 
 
+def col_ref(name: str) -> Column:
+    """A column by its exact stored name, even with dots or backticks in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def as_text(c: Column) -> Column:
     """A value's text as a cast to string gives it; NULL stays NULL."""
     return c.cast("string")

@@ -89,3 +89,48 @@ def top_with_other_buckets(freq: DataFrame, totals: DataFrame, group_cols: Seque
                      F.col("rows")))
     other = other.withColumn("pct", share_pct(F.col("n"), F.col("rows"))).drop("rows")
     return top_buckets.unionByName(other)
+
+
+# ---------------------------------------------------------------------------
+# One-column operators over a DataFrame
+# ---------------------------------------------------------------------------
+
+def _column_freq(df: DataFrame, column: str, group_cols: Sequence[str]) -> DataFrame:
+    from tableprofile.operators.cells import frequency_table, to_cells
+
+    cells = to_cells(df, [column], group_cols=group_cols)
+    return frequency_table(cells, group_cols)
+
+
+def _with_rows(freq: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    keys = [*group_cols, "column_pos"]
+    totals = freq.groupBy(*keys).agg(F.sum("n").alias("rows"))
+    return join_on(freq, totals, keys, how="inner", broadcast_right=not group_cols), totals
+
+
+def value_counts(df: DataFrame, column: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``group..., bucket_pos, label, is_null, n, pct`` for every distinct value of ``column``.
+
+    NULL first, then by typed value; ``pct`` of all rows (of the group). Any
+    number of distinct values: positions come from a range-partitioned ordinal.
+    """
+    freq, _ = _with_rows(_column_freq(df, column, group_cols), group_cols)
+    buckets = value_count_buckets(freq, group_cols, bounded=False)
+    return buckets.select(*group_cols, "bucket_pos", "label", "is_null", "n", "pct")
+
+
+def top_with_other(df: DataFrame, column: str, k: int = 3, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``group..., bucket_pos, label, is_null, is_other, n, pct``: top ``k`` values and Other.
+
+    ``pct`` is of all rows (of the group); the counts add up to the row count.
+    """
+    freq, totals = _with_rows(_column_freq(df, column, group_cols), group_cols)
+    buckets = top_with_other_buckets(freq, totals, group_cols, k)
+    return buckets.select(*group_cols, "bucket_pos", "label", "is_null", "is_other", "n", "pct")
+
+
+def top_k_values(df: DataFrame, column: str, k: int = 3, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``group..., rank, value, n``: the ``k`` most frequent non-blank values, most frequent first."""
+    ranked = ranked_values(_column_freq(df, column, group_cols), group_cols, k)
+    return ranked.select(*group_cols, F.col("rank").cast("int"), F.col("text").alias("value"),
+                         F.col("n").cast("bigint"))

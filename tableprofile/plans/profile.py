@@ -221,3 +221,27 @@ def profile_json(profile: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
         F.col("distinct_count").alias("distinctCount"), F.col("row_count").alias("rowSize"),
         F.col("graph_data").alias("graphData")), {"ignoreNullFields": "false"})
     return profile.select(*group_cols, "column_pos", "column_name", doc.alias("profile_json"))
+
+
+def constant_and_unique(df: DataFrame, columns: Sequence[str] | None = None,
+                        wide_types: bool = False) -> DataFrame:
+    """``column_pos, column_name, graph_type, label, is_null, n`` for constant and all-unique columns.
+
+    A constant (ALL_SAME) column reports its one value as text (``""`` for
+    NULL, told apart by ``is_null``) and the row count; an all-unique column
+    reports NULL label and ``is_null`` and its distinct count.
+    """
+    freq = frequency_table(to_cells(df, columns, wide_types))
+    cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
+    summary = summarize(freq, cols).filter(F.col("graph_type").isin(ALL_SAME, ALL_UNIQUE))
+    same = summary.filter(F.col("graph_type") == ALL_SAME).select("column_pos")
+    values = join_on(freq, same, ["column_pos"], how="inner", broadcast_right=True).select(
+        "column_pos", F.coalesce(F.col("text"), F.lit("")).alias("label"),
+        F.col("text").isNull().alias("is_null"))
+    out = join_on(summary, values, ["column_pos"], how="left", broadcast_right=True)
+    return out.select(
+        "column_pos", "column_name", "graph_type",
+        F.when(F.col("graph_type") == ALL_SAME, F.col("label")).alias("label"),
+        F.when(F.col("graph_type") == ALL_SAME, F.col("is_null")).alias("is_null"),
+        F.when(F.col("graph_type") == ALL_SAME, F.col("row_count"))
+        .otherwise(F.col("distinct_count")).cast("bigint").alias("n"))
