@@ -11,7 +11,25 @@ from pathlib import Path
 _HERE = Path(__file__).parent / "sql"
 
 # Registered query name -> file of the SQL that states its result.
-SQL_FILES = {}
+SQL_FILES = {
+    "value_counts": "grade_value_counts.sql",
+    "top_with_other": "grade_top_with_other.sql",
+    "share_pct": "site_share_pct.sql",
+    "top_grades_by_class": "grades_top_by_class.sql",
+    "top_k_values": "class_code_top_k.sql",
+    "drop_blank": "grade_drop_blank.sql",
+    "row_count": "table_row_counts.sql",
+    "numeric_histogram": "first_score_histogram.sql",
+    "numeric_bin_fill": "hw_1_remark_bin_fill.sql",
+    "date_histogram": "read_on_histogram.sql",
+    "date_bin_fill": "term_start_bin_fill.sql",
+    "timestamp_day_histogram": "arrival_day_histogram.sql",
+    "date_histogram_by_site": "read_on_histogram_by_site.sql",
+    "exact_duplicate_rows": "gradebook_duplicate_rows.sql",
+    "page_rows": "gradebook_page.sql",
+    "reupload_stale_copy_audit": "stale_copy_audit.sql",
+    "min_max": "gradebook_min_max.sql",
+}
 
 
 def load_sql(file_name: str) -> str:
