@@ -15,6 +15,9 @@ any partial copy left by a run that stopped.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,7 @@ from tableprofile.sources.csv import (
     header_names, identity_text, infer_types, padded, parse_bodies, typed_value)
 
 MANIFEST = "_manifest"
+_WRITERS = 8
 PREVIEW_ROWS = 100
 
 
@@ -35,7 +39,10 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     Zero-byte bodies have a NULL header. ``names`` are the final column names and
     ``types`` the inferred type names, both in header order.
     """
-    parsed = parse_bodies(uploads)
+    # Parsing is CPU work per file and file sizes are skewed: spread files over
+    # many tasks first, whatever the input's own splits are.
+    n = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parsed = parse_bodies(uploads.repartition(n, "upload_id"))
     raw = header_names(F.col("header"))
     cleaned = clean_names(F.col("raw_names"))
     return (parsed
@@ -167,7 +174,8 @@ def _manifest_schema() -> str:
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """``upload_id, column_count, stored_rows, signature`` of every complete copy."""
     try:
-        return spark.read.schema(_manifest_schema()).parquet(f"{root}/{MANIFEST}")
+        return (spark.read.schema(_manifest_schema()).option("recursiveFileLookup", "true")
+                .parquet(f"{root}/{MANIFEST}"))
     except Exception as exc:  # an absent manifest means an empty store
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], _manifest_schema())
@@ -196,29 +204,36 @@ def store_uploads(parsed: DataFrame, root: str, overwrite: bool = False) -> Data
         # One entry per distinct schema: bounded by the variety of layouts, not by rows.
         groups = (candidates.groupBy("signature", "names", "types")
                   .agg(F.sum("stored_rows").alias("rows")).collect())
-        for g in groups:
-            names, types = list(g["names"]), list(g["types"])
-            subset = candidates.filter(F.col("signature") == g["signature"])
-            records = subset.select("upload_id", F.explode("records").alias("__rec"))
-            width = len(names)
-            typed = records.select(
-                *[_typed_column(F.get(F.col("__rec"), i), types[i]).alias(f"__v{i}")
-                  for i in range(width)], "upload_id").toDF(*names, "upload_id")
-            if g["rows"] > 0:
-                (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("upload_id").parquet(root))
-            empty_ids = [r["upload_id"] for r in
-                         subset.filter(F.col("stored_rows") == 0).select("upload_id").collect()]
-            for uid in empty_ids:
-                typed.drop("upload_id").limit(0).write.mode("overwrite").parquet(
-                    f"{root}/upload_id={uid}")
-            (subset.select("upload_id", "column_count", "stored_rows", "signature")
-             .write.mode("append").parquet(f"{root}/{MANIFEST}"))
+        # Each schema is its own small write job; running them side by side keeps
+        # the cluster busy. Every job replaces only its own uploads' folders.
+        with ThreadPoolExecutor(max_workers=_WRITERS) as pool:
+            for done in [pool.submit(_write_group, candidates, g, root) for g in groups]:
+                done.result()
     finally:
         candidates.unpersist()
     return read_manifest(spark, root)
 
 
+def _write_group(candidates: DataFrame, group, root: str) -> None:
+    names, types = list(group["names"]), list(group["types"])
+    subset = candidates.filter(F.col("signature") == group["signature"])
+    records = subset.select("upload_id", F.explode("records").alias("__rec"))
+    typed = records.select(
+        *[_typed_column(F.get(F.col("__rec"), i), types[i]).alias(f"__v{i}")
+          for i in range(len(names))], "upload_id").toDF(*names, "upload_id")
+    if group["rows"] > 0:
+        (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("upload_id").parquet(root))
+    empty_ids = [r["upload_id"] for r in
+                 subset.filter(F.col("stored_rows") == 0).select("upload_id").collect()]
+    for uid in empty_ids:
+        typed.drop("upload_id").limit(0).write.mode("overwrite").parquet(f"{root}/upload_id={uid}")
+    # Listed as complete only once its copies are in place; a unique folder per
+    # write keeps concurrent writers apart.
+    (subset.select("upload_id", "column_count", "stored_rows", "signature")
+     .write.mode("overwrite").parquet(f"{root}/{MANIFEST}/{uuid.uuid4().hex}"))
+
+
 def stored_schema_report(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
     """``upload_id, column_pos, raw_name, column_name, spark_type, stored_rows``."""
     cols = _per_column(parsed, "raw_names", "names", "types")

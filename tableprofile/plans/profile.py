@@ -34,6 +34,7 @@ from tableprofile.operators.frequencies import top_with_other_buckets, value_cou
 from tableprofile.operators.histograms import (
     date_bounds, date_counts, numeric_bounds, numeric_counts)
 from tableprofile.operators.joins import join_on
+from tableprofile.session import materialize
 
 ALL_UNIQUE = "ALL_UNIQUE"
 ALL_SAME = "ALL_SAME"
@@ -158,7 +159,7 @@ def column_distribution(df: DataFrame, columns: Sequence[str] | None = None,
                         wide_types: bool = False, group_cols: Sequence[str] = (),
                         k: int = 3) -> DataFrame:
     """``group..., column_pos, column_name, bucket_pos, label, is_null, is_other, n, pct``."""
-    freq = frequency_table(to_cells(df, columns, wide_types, group_cols), group_cols)
+    freq = materialize(frequency_table(to_cells(df, columns, wide_types, group_cols), group_cols))
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
     summary = summarize(freq, cols, group_cols)
     dist = distribute(freq, summary, group_cols, k)
@@ -188,8 +189,12 @@ def assemble_profile(summary: DataFrame, dist: DataFrame, group_cols: Sequence[s
 
 def profile_table(df: DataFrame, columns: Sequence[str] | None = None, wide_types: bool = False,
                   group_cols: Sequence[str] = (), k: int = 3) -> DataFrame:
-    """``group..., column summary fields, graph_data``: the full profile of each column."""
-    freq = frequency_table(to_cells(df, columns, wide_types, group_cols), group_cols)
+    """``group..., column summary fields, graph_data``: the full profile of each column.
+
+    The frequency table feeds the summary and every kind of distribution, so it
+    is computed once and kept in the checkpoint folder.
+    """
+    freq = materialize(frequency_table(to_cells(df, columns, wide_types, group_cols), group_cols))
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
     summary = summarize(freq, cols, group_cols)
     dist = distribute(freq, summary, group_cols, k)
@@ -203,7 +208,7 @@ def profile_from_cells(cells: DataFrame, columns: DataFrame, group_cols: Sequenc
     Used for many small tables at once, such as every uploaded file, where
     ``columns`` lists each group's own columns.
     """
-    freq = frequency_table(cells, group_cols)
+    freq = materialize(frequency_table(cells, group_cols))
     summary = summarize(freq, columns, group_cols)
     dist = distribute(freq, summary, group_cols, k)
     return assemble_profile(summary, dist, group_cols)
@@ -231,7 +236,7 @@ def constant_and_unique(df: DataFrame, columns: Sequence[str] | None = None,
     NULL, told apart by ``is_null``) and the row count; an all-unique column
     reports NULL label and ``is_null`` and its distinct count.
     """
-    freq = frequency_table(to_cells(df, columns, wide_types))
+    freq = materialize(frequency_table(to_cells(df, columns, wide_types)))
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
     summary = summarize(freq, cols).filter(F.col("graph_type").isin(ALL_SAME, ALL_UNIQUE))
     same = summary.filter(F.col("graph_type") == ALL_SAME).select("column_pos")

@@ -47,3 +47,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def dataset_label(path: str) -> str:
     """A short name for an input folder, to keep state of different inputs apart."""
     return os.path.basename(os.path.normpath(path)) or "input"
+
+
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage, for a result read by several branches.
+
+    The rows go to the session's checkpoint folder (shared storage on a
+    cluster), so a lost executor does not force the whole input to be read again.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
