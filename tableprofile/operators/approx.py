@@ -38,7 +38,9 @@ def approx_distinct_count(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     Strings compare by exact text, NaN is one value and -0.0 equals 0.0.
     """
     fields = df.schema.fields
-    sketches = [F.hll_sketch_agg(_identity_text(col_ref(f.name), f.dataType), lg_k).alias(f"__s{i}")
+    # The sketch skips empty strings, so every value gets a one-letter prefix.
+    sketches = [F.hll_sketch_agg(F.concat(F.lit("v"), _identity_text(col_ref(f.name), f.dataType)),
+                                 lg_k).alias(f"__s{i}")
                 for i, f in enumerate(fields)]
     rows = [F.struct(F.lit(i).alias("column_pos"), F.lit(f.name).alias("column_name"),
                      F.hll_sketch_estimate(F.col(f"__s{i}")).cast("double").alias("approx_distinct"))

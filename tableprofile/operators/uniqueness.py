@@ -28,10 +28,17 @@ from tableprofile.plans.profile import column_summary
 
 
 def _identity(c, dt: T.DataType):
+    """Exact text of a value, marked so that NULL differs from every value.
+
+    Spark's hashes skip NULL inputs, which would make (NULL, x) and (x, NULL)
+    hash alike; the marker keeps them apart.
+    """
     value = merge_signed_zero(c, dt)
     if isinstance(dt, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(value, {"ignoreNullFields": "false"})
-    return value.cast("string")
+        text = F.to_json(value, {"ignoreNullFields": "false"})
+    else:
+        text = value.cast("string")
+    return F.coalesce(F.concat(F.lit("v"), text), F.lit("n"))
 
 
 def distinct_row_count(df: DataFrame, key_hint: str | None = None) -> int:
