@@ -29,7 +29,7 @@ from tableprofile.sources.csv import (
     header_names, identity_text, infer_types, padded, parse_bodies, typed_value)
 
 MANIFEST = "_manifest"
-_WRITERS = 8
+_WRITERS = 16
 PREVIEW_ROWS = 100
 
 
@@ -39,10 +39,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     Zero-byte bodies have a NULL header. ``names`` are the final column names and
     ``types`` the inferred type names, both in header order.
     """
-    # Parsing is CPU work per file and file sizes are skewed: spread files over
-    # many tasks first, whatever the input's own splits are.
-    n = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    parsed = parse_bodies(uploads.repartition(n, "upload_id"))
+    parsed = parse_bodies(uploads)
     raw = header_names(F.col("header"))
     cleaned = clean_names(F.col("raw_names"))
     return (parsed
@@ -203,7 +200,9 @@ def store_uploads(parsed: DataFrame, root: str, overwrite: bool = False) -> Data
     try:
         # One entry per distinct schema: bounded by the variety of layouts, not by rows.
         groups = (candidates.groupBy("signature", "names", "types")
-                  .agg(F.sum("stored_rows").alias("rows")).collect())
+                  .agg(F.sum("stored_rows").alias("rows"),
+                       F.collect_list(F.when(F.col("stored_rows") == 0, F.col("upload_id")))
+                       .alias("empty_ids")).collect())
         # Each schema is its own small write job; running them side by side keeps
         # the cluster busy. Every job replaces only its own uploads' folders.
         with ThreadPoolExecutor(max_workers=_WRITERS) as pool:
@@ -224,9 +223,8 @@ def _write_group(candidates: DataFrame, group, root: str) -> None:
     if group["rows"] > 0:
         (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("upload_id").parquet(root))
-    empty_ids = [r["upload_id"] for r in
-                 subset.filter(F.col("stored_rows") == 0).select("upload_id").collect()]
-    for uid in empty_ids:
+    # Header-only uploads have no rows to partition by, so each gets its empty copy.
+    for uid in group["empty_ids"]:
         typed.drop("upload_id").limit(0).write.mode("overwrite").parquet(f"{root}/upload_id={uid}")
     # Listed as complete only once its copies are in place; a unique folder per
     # write keeps concurrent writers apart.

@@ -62,13 +62,21 @@ def split_fields(record: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def parse_bodies(uploads: DataFrame, id_col: str = "upload_id", body_col: str = "body") -> DataFrame:
+def parse_bodies(uploads: DataFrame, id_col: str = "upload_id", body_col: str = "body",
+                 spread: bool = True) -> DataFrame:
     """``id, header array<string>, records array<array<string>>`` per CSV text.
 
     ``header`` holds the raw header fields (NULL for empty ones) and ``records``
     the raw fields of every data record, before padding or truncation. A text
     with no records gives a NULL header and no records.
+
+    Parsing is CPU work per text and text sizes are skewed, so with ``spread``
+    the texts are first hashed over all shuffle partitions, whatever the
+    input's own splits are.
     """
+    if spread:
+        n = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        uploads = uploads.repartition(n, id_col)
     recs = split_records(F.col(body_col))
     parsed = uploads.select(F.col(id_col), F.transform(recs, split_fields).alias("__recs"))
     return parsed.select(
