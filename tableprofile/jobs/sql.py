@@ -29,6 +29,7 @@ SQL_FILES = {
     "page_rows": "gradebook_page.sql",
     "reupload_stale_copy_audit": "stale_copy_audit.sql",
     "min_max": "gradebook_min_max.sql",
+    "distinct_count": "gradebook_distinct_counts.sql",
 }
 
 
