@@ -177,3 +177,27 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = sorted(map(str, column_distribution(g).collect()))
     b = sorted(map(str, column_distribution(g.repartition(13)).collect()))
     assert a == b
+
+
+def test_routed_distribution_matches_one_column_operators(spark, sf001):
+    r = spark.read.parquet(f"{sf001}/readings.parquet")
+    summary = {x["column_name"]: x for x in column_summary(r).collect()}
+    dist = column_distribution(r).collect()
+    rows = r.count()
+    for name, s in summary.items():
+        got = sorted((b["bucket_pos"], b["label"], b["n"]) for b in dist if b["column_name"] == name)
+        kind, d = s["graph_type"], s["distinct_count"]
+        if kind == "ALL_UNIQUE":
+            assert got == []
+            continue
+        if kind in ("ALL_SAME", "PIE") or (kind == "COLUMN" and d < 10):
+            want = value_counts(r, name).collect()
+        elif kind == "TOP4":
+            want = top_with_other(r, name).collect()
+        elif s["data_type"] == "NUMBER":
+            want = histograms.numeric_histogram(r, name).collect()
+        else:
+            want = histograms.date_histogram(r, name).collect()
+        assert got == sorted((b["bucket_pos"], b["label"], b["n"]) for b in want), name
+        if kind != "COLUMN" or d < 10:
+            assert sum(b[2] for b in got) == rows
