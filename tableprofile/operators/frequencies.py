@@ -96,10 +96,12 @@ def top_with_other_buckets(freq: DataFrame, totals: DataFrame, group_cols: Seque
 # ---------------------------------------------------------------------------
 
 def _column_freq(df: DataFrame, column: str, group_cols: Sequence[str]) -> DataFrame:
+    """The column's frequency table, computed once: every bucket builder reads it."""
     from tableprofile.operators.cells import frequency_table, to_cells
+    from tableprofile.session import materialize
 
     cells = to_cells(df, [column], group_cols=group_cols)
-    return frequency_table(cells, group_cols)
+    return materialize(frequency_table(cells, group_cols))
 
 
 def _with_rows(freq: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -204,10 +204,16 @@ def store_uploads(parsed: DataFrame, root: str, overwrite: bool = False) -> Data
                        F.collect_list(F.when(F.col("stored_rows") == 0, F.col("upload_id")))
                        .alias("empty_ids")).collect())
         # Each schema is its own small write job; running them side by side keeps
-        # the cluster busy. Every job replaces only its own uploads' folders.
-        with ThreadPoolExecutor(max_workers=_WRITERS) as pool:
-            for done in [pool.submit(_write_group, candidates, g, root) for g in groups]:
-                done.result()
+        # the cluster busy. Every job replaces only its own uploads' folders. A
+        # wave's copies are listed as complete once all of them are in place.
+        for start in range(0, len(groups), _WRITERS):
+            wave = groups[start:start + _WRITERS]
+            with ThreadPoolExecutor(max_workers=_WRITERS) as pool:
+                for done in [pool.submit(_write_group, candidates, g, root) for g in wave]:
+                    done.result()
+            listed = candidates.filter(F.col("signature").isin([g["signature"] for g in wave]))
+            (listed.select("upload_id", "column_count", "stored_rows", "signature")
+             .write.mode("overwrite").parquet(f"{root}/{MANIFEST}/{uuid.uuid4().hex}"))
     finally:
         candidates.unpersist()
     return read_manifest(spark, root)
@@ -226,10 +232,6 @@ def _write_group(candidates: DataFrame, group, root: str) -> None:
     # Header-only uploads have no rows to partition by, so each gets its empty copy.
     for uid in group["empty_ids"]:
         typed.drop("upload_id").limit(0).write.mode("overwrite").parquet(f"{root}/upload_id={uid}")
-    # Listed as complete only once its copies are in place; a unique folder per
-    # write keeps concurrent writers apart.
-    (subset.select("upload_id", "column_count", "stored_rows", "signature")
-     .write.mode("overwrite").parquet(f"{root}/{MANIFEST}/{uuid.uuid4().hex}"))
 
 
 def stored_schema_report(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -348,3 +350,26 @@ def upload_row_schema() -> T.StructType:
                          T.StructField("file_name", T.StringType()),
                          T.StructField("uploaded_at", T.TimestampNTZType()),
                          T.StructField("body", T.StringType())])
+
+
+def ingest_csv_file(spark: SparkSession, csv_path: str, parquet_path: str, mode: str = "ignore",
+                    preview_size: int = PREVIEW_ROWS, order_by=None, **reader_options):
+    """CSV files in; Parquet copy, profile and preview out: ``(profile, preview)``.
+
+    Reads ``csv_path`` with a header row, inferred types and quoted fields that
+    may span lines; renames the columns to clean, unique names; stores the table
+    at ``parquet_path`` (``ignore`` keeps a copy already there, ``overwrite``
+    replaces it); then profiles and previews the stored copy, so both always
+    describe the same data. A missing input raises.
+    """
+    from tableprofile.functions.names import normalize_columns
+    from tableprofile.operators.rows import preview_rows
+    from tableprofile.plans.profile import profile_table
+    from tableprofile.sources.csv import read_csv
+    from tableprofile.sources.parquet import write_parquet
+
+    table = normalize_columns(read_csv(spark, csv_path, **reader_options))
+    write_parquet(table, parquet_path, mode=mode)
+    stored = spark.read.parquet(parquet_path)
+    order = list(order_by) if order_by else list(stored.columns[:1])
+    return profile_table(stored), preview_rows(stored, preview_size, order)

@@ -161,7 +161,7 @@ def column_distribution(df: DataFrame, columns: Sequence[str] | None = None,
     """``group..., column_pos, column_name, bucket_pos, label, is_null, is_other, n, pct``."""
     freq = materialize(frequency_table(to_cells(df, columns, wide_types, group_cols), group_cols))
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
-    summary = summarize(freq, cols, group_cols)
+    summary = materialize(summarize(freq, cols, group_cols))
     dist = distribute(freq, summary, group_cols, k)
     return _with_names(dist, summary, group_cols).select(*group_cols, *DISTRIBUTION_COLUMNS)
 
@@ -196,7 +196,7 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, wide_type
     """
     freq = materialize(frequency_table(to_cells(df, columns, wide_types, group_cols), group_cols))
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
-    summary = summarize(freq, cols, group_cols)
+    summary = materialize(summarize(freq, cols, group_cols))
     dist = distribute(freq, summary, group_cols, k)
     return assemble_profile(summary, dist, group_cols)
 
@@ -209,7 +209,7 @@ def profile_from_cells(cells: DataFrame, columns: DataFrame, group_cols: Sequenc
     ``columns`` lists each group's own columns.
     """
     freq = materialize(frequency_table(cells, group_cols))
-    summary = summarize(freq, columns, group_cols)
+    summary = materialize(summarize(freq, columns, group_cols))
     dist = distribute(freq, summary, group_cols, k)
     return assemble_profile(summary, dist, group_cols)
 

@@ -60,3 +60,18 @@ def materialize(df):
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def spread_if_narrow(df):
+    """``df`` spread over the session's parallelism when it has fewer partitions.
+
+    A small file with one row group reads as one or two partitions, which
+    leaves most cores idle during CPU-heavy work per row. Inputs that already
+    have enough partitions (any large table) are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -70,13 +70,13 @@ def parse_bodies(uploads: DataFrame, id_col: str = "upload_id", body_col: str =
     the raw fields of every data record, before padding or truncation. A text
     with no records gives a NULL header and no records.
 
-    Parsing is CPU work per text and text sizes are skewed, so with ``spread``
-    the texts are first hashed over all shuffle partitions, whatever the
-    input's own splits are.
+    Parsing is CPU work per text, so with ``spread`` an input read as fewer
+    partitions than the session's parallelism (a small file) is spread first.
     """
     if spread:
-        n = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        uploads = uploads.repartition(n, id_col)
+        from tableprofile.session import spread_if_narrow
+
+        uploads = spread_if_narrow(uploads)
     recs = split_records(F.col(body_col))
     parsed = uploads.select(F.col(id_col), F.transform(recs, split_fields).alias("__recs"))
     return parsed.select(

@@ -76,3 +76,30 @@ def test_drop_blank(spark):
     df = spark.createDataFrame([(1, "A"), (2, " "), (3, None), (4, "\t"), (5, "")], "id int, grade string")
     assert sorted(r["id"] for r in rows.drop_blank(df, "grade").collect()) == [1, 4]
 
+
+
+def _write_csv(path, rows):
+    path.write_text("id,note,at\n" + "".join(rows))
+
+
+def test_csv_file_ingest_keeps_or_replaces_the_copy(spark, tmp_path):
+    import pytest
+
+    from tableprofile.plans.ingest import ingest_csv_file
+
+    first = tmp_path / "a.csv"
+    _write_csv(first, [f"{i},{'' if i % 2 == 0 else 'note ' + str(i)},2024-01-01 10:00:00\n" for i in range(1, 251)])
+    target = str(tmp_path / "copy")
+    profile, preview = ingest_csv_file(spark, str(first), target, order_by=["id"])
+    rows_first = {r["column_name"]: r["row_count"] for r in profile.collect()}
+    assert rows_first == {"id": 250, "note": 250, "at": 250}
+    page = preview.orderBy("row_no").collect()
+    assert len(page) == 100 and page[1]["note"] == "" and page[0]["at"] == "2024-01-01 10:00:00"
+    second = tmp_path / "b.csv"
+    _write_csv(second, ["1,x,2024-01-02 00:00:00\n"])
+    profile, preview = ingest_csv_file(spark, str(second), target, order_by=["id"])
+    assert profile.first()["row_count"] == 250 and preview.count() == 100
+    profile, preview = ingest_csv_file(spark, str(second), target, mode="overwrite", order_by=["id"])
+    assert profile.first()["row_count"] == 1 and preview.count() == 1
+    with pytest.raises(Exception):
+        ingest_csv_file(spark, str(tmp_path / "missing.csv"), str(tmp_path / "other"))
