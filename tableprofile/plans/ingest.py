@@ -42,12 +42,11 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     parsed = parse_bodies(uploads)
     raw = header_names(F.col("header"))
     cleaned = clean_names(F.col("raw_names"))
-    return (parsed
-            .withColumn("raw_names", raw)
-            .withColumn("clean_names", cleaned)
-            .withColumn("names", unique_names(F.col("clean_names")))
-            .withColumn("types", F.when(F.col("header").isNotNull(),
-                                        infer_types(F.col("header"), F.col("records")))))
+    named = (parsed
+             .withColumn("raw_names", raw)
+             .withColumn("clean_names", cleaned)
+             .withColumn("names", unique_names(F.col("clean_names"))))
+    return infer_types(named)
 
 
 def _per_column(parsed: DataFrame, *fields: str) -> DataFrame:

@@ -161,17 +161,38 @@ def merged_type(kinds: Column, max_digits: Column) -> Column:
             .otherwise(F.lit("string")))
 
 
-def infer_types(header: Column, records: Column) -> Column:
-    """``array<string>``: the inferred type name of each header column, from all records."""
-    width = F.size(header)
+def value_kinds(header: Column, records: Column) -> Column:
+    """``array<array<int>>``: the kind code of every field, records x header columns."""
+    positions = F.sequence(F.lit(0), F.size(header) - 1)
+    return F.transform(records, lambda r: F.transform(positions, lambda i: value_kind(F.get(r, i))))
+
+
+def types_from_kinds(header: Column, records: Column, kinds: Column) -> Column:
+    """``array<string>``: each column's type name from its kind codes.
+
+    Digit counts are taken only for columns that hold integers too long for 64 bits.
+    """
+    positions = F.sequence(F.lit(0), F.size(header) - 1)
 
     def column_type(i):
-        values = F.transform(records, lambda r: F.get(r, i))
-        kinds = F.array_distinct(F.filter(F.transform(values, value_kind), lambda k: k > 0))
-        digits = F.array_max(F.transform(values, decimal_digits))
-        return merged_type(kinds, F.coalesce(digits, F.lit(MAX_DECIMAL_DIGITS)))
+        found = F.array_distinct(F.filter(F.transform(kinds, lambda row: row[i]), lambda k: k > 0))
+        digits = F.when(F.array_contains(found, F.lit(DECIMAL)),
+                        F.array_max(F.transform(records, lambda r: decimal_digits(F.get(r, i)))))
+        return merged_type(found, F.coalesce(digits, F.lit(MAX_DECIMAL_DIGITS)))
 
-    return F.transform(F.sequence(F.lit(0), width - 1), column_type)
+    return F.transform(positions, column_type)
+
+
+def infer_types(parsed: DataFrame, header_col: str = "header", records_col: str = "records",
+                name: str = "types") -> DataFrame:
+    """Adds ``name``: the inferred type of each header column, from all of its records.
+
+    Every value is classified once, in its own projection, and each column then
+    merges its codes; NULL for texts without a header.
+    """
+    with_kinds = parsed.withColumn("__kinds", value_kinds(F.col(header_col), F.col(records_col)))
+    types = types_from_kinds(F.col(header_col), F.col(records_col), F.col("__kinds"))
+    return with_kinds.withColumn(name, F.when(F.col(header_col).isNotNull(), types)).drop("__kinds")
 
 
 def typed_value(v: Column, spark_type: Column) -> dict[str, Column]:
