@@ -30,6 +30,7 @@ SQL_FILES = {
     "reupload_stale_copy_audit": "stale_copy_audit.sql",
     "min_max": "gradebook_min_max.sql",
     "distinct_count": "gradebook_distinct_counts.sql",
+    "arrival_lag_histogram": "arrival_lag_histogram.sql",
 }
 
 

@@ -194,3 +194,36 @@ def test_uploads_against_plain_python(spark, data_dir, dataset):
         assert p["clean_names"] == cleaned, uid
         assert p["names"] == dedupe(cleaned), uid
         assert p["types"] == [column_type([r[i] for r in padded]) for i in range(width)], uid
+
+
+def test_ragged_counts_against_plain_python(spark, data_dir):
+    files = spark.read.parquet(str(data_dir / "odd" / "csv_files.parquet"))
+    got = {r["upload_id"]: tuple(r)[1:] for r in ingest.ragged_records(ingest.parse_uploads(files)).collect()}
+    for r in files.collect():
+        records = read_records(r["body"])
+        if not records:
+            assert r["upload_id"] not in got
+            continue
+        width, data = len(records[0]), records[1:]
+        assert got[r["upload_id"]] == (width, len(data), sum(len(x) < width for x in data),
+                                       sum(len(x) > width for x in data))
+
+
+def test_stored_copy_profiles_like_the_ingest(spark, data_dir, tmp_path):
+    from tableprofile.plans.profile import profile_table
+
+    files = spark.read.parquet(str(data_dir / "sf0.01" / "csv_files.parquet"))
+    parsed = ingest.parse_uploads(files).persist()
+    root = str(tmp_path / "store")
+    manifest = {r["upload_id"]: r for r in ingest.store_uploads(parsed, root).collect()}
+    profiles = ingest.profile_uploads(parsed).collect()
+    meta = {r["upload_id"]: r for r in parsed.collect()}
+    chosen = sorted(uid for uid in manifest if manifest[uid]["stored_rows"] > 0)[:6]
+    for uid in chosen:
+        stored = ingest.read_stored_upload(spark, root, uid)
+        assert stored.columns == list(meta[uid]["names"])
+        assert [f.dataType.simpleString() for f in stored.schema.fields] == list(meta[uid]["types"])
+        assert stored.count() == manifest[uid]["stored_rows"]
+        again = sorted(tuple(r) for r in profile_table(stored).collect())
+        ingested = sorted(tuple(r)[1:] for r in profiles if r["upload_id"] == uid)
+        assert again == ingested, uid
