@@ -19,6 +19,21 @@ from tableprofile.streaming.counts import current_frequencies, run_frequency_str
 from tableprofile.streaming.lateness import daily_counts_with_lateness, read_log, run_log_stream
 
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_disk_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB unless the session chose a provider.
+
+    The state of a frequency stream grows with the number of distinct values,
+    so it should live on disk rather than in executor memory.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, _ROCKSDB)
+
+
 def readings_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """The readings log as a streaming DataFrame, in file and row order."""
     schema = read_table(spark, folder, "readings").schema
@@ -28,6 +43,7 @@ def readings_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
 
 def _frequencies(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
     base = job_dir(spark, "streams", dataset_label(folder), name)
+    _use_disk_state(spark)
     run_frequency_stream(readings_stream(spark, folder), f"{base}/checkpoint", f"{base}/changes",
                          columns)
     return current_frequencies(spark, f"{base}/changes")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tableprofile.functions.text import (
     ceil_double, finite_or_null, floor_double, is_finite, one_decimal, share_pct)
 from tableprofile.operators.joins import join_on
+from tableprofile.session import materialize
 
 NUMERIC_BINS = 10
 ROUND_TO = 10
@@ -169,7 +170,7 @@ def numeric_bin_assign(df: DataFrame, column: str, keep: Sequence[str] = (),
 
     The bounds are one row, broadcast to every task.
     """
-    bounds = numeric_ranges(df, column, (), bins, round_to).select("lo", "w")
+    bounds = materialize(numeric_ranges(df, column, (), bins, round_to).select("lo", "w"))
     v = F.col(column).cast("double") + F.lit(0.0)
     b = numeric_bin(v, F.col("lo"), F.col("w"), bins)
     return (df.crossJoin(F.broadcast(bounds))
@@ -188,7 +189,8 @@ def numeric_histogram(df: DataFrame, column: str, group_cols: Sequence[str] = ()
     """
     keys = list(group_cols)
     values = _finite_values(df, column, keys)
-    bounds = numeric_ranges(df, column, keys, bins, round_to)
+    # One pass for the ranges, kept, then one pass to count the bins.
+    bounds = materialize(numeric_ranges(df, column, keys, bins, round_to))
     counts = numeric_counts(values, bounds, keys, "__v", F.lit(1), bins)
     if pct_of == "rows":
         totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
@@ -210,7 +212,7 @@ def date_ranges(df: DataFrame, column: str, group_cols: Sequence[str] = (),
 def date_bin_assign(df: DataFrame, column: str, keep: Sequence[str] = (),
                     bins: int = DATE_BINS) -> DataFrame:
     """Every row with ``bin`` and ``bin_start`` of its day; NULL dates get NULL."""
-    bounds = date_ranges(df, column, (), bins).select("mn", "w")
+    bounds = materialize(date_ranges(df, column, (), bins).select("mn", "w"))
     day = F.col(column).cast("date")
     b = date_bin(day, F.col("mn"), F.col("w"))
     return (df.crossJoin(F.broadcast(bounds))
@@ -223,5 +225,6 @@ def date_histogram(df: DataFrame, column: str, group_cols: Sequence[str] = (),
     """``group..., bucket_pos, label, n`` for one date (or timestamp, by calendar day) column."""
     keys = list(group_cols)
     values = df.select(*keys, F.col(column).cast("date").alias("__d"))
-    bounds = date_ranges(df, column, keys, bins)
+    # One pass for the spans, kept, then one pass to count the bins.
+    bounds = materialize(date_ranges(df, column, keys, bins))
     return date_counts(values, bounds, keys, "__d", F.lit(1))
