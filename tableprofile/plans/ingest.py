@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tableprofile.functions.names import clean_names, unique_names
 from tableprofile.functions.types import classify_expr
 from tableprofile.plans.profile import profile_from_cells
+from tableprofile.session import materialize
 from tableprofile.sources.csv import (
     header_names, identity_text, infer_types, padded, parse_bodies, typed_value)
 
@@ -260,10 +261,13 @@ def ingest_and_profile(uploads: DataFrame, root: str, wide_types: bool = False,
     its copy and preview were written.
     """
     parsed = parse_uploads(uploads).persist()
-    store_uploads(parsed, root, overwrite)
-    write_previews(parsed, f"{root}/_previews")
-    profile = profile_uploads(parsed, wide_types)
-    return profile
+    try:
+        store_uploads(parsed, root, overwrite)
+        write_previews(parsed, f"{root}/_previews")
+        # The profile is built from checkpointed tables, so the parse can be released.
+        return profile_uploads(parsed, wide_types)
+    finally:
+        parsed.unpersist()
 
 
 # ---------------------------------------------------------------------------
@@ -308,20 +312,24 @@ def profile_drift(uploads: DataFrame, wide_types: bool = False) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    parsed = parse_uploads(uploads)
-    with_header = parsed.filter(F.col("header").isNotNull()).select("upload_id")
-    named = uploads.select("upload_id", "file_name", "uploaded_at").join(
-        with_header, on="upload_id", how="left_semi")
+    # A body has a header when it holds any character besides line ends and a byte-order mark.
+    with_header = uploads.filter(F.length(F.regexp_replace("body", r"[\r\n\x{FEFF}]", "")) > 0)
+    named = with_header.select("upload_id", "file_name", "uploaded_at")
     w = Window.partitionBy("file_name").orderBy(F.col("uploaded_at").desc(), F.col("upload_id").desc())
     latest = named.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= 2)
     pairs = (latest.groupBy("file_name")
              .agg(F.max(F.when(F.col("__rank") == 1, F.col("upload_id"))).alias("upload_id"),
                   F.max(F.when(F.col("__rank") == 2, F.col("upload_id"))).alias("prev_upload_id"))
              .filter(F.col("prev_upload_id").isNotNull()))
+    pairs = materialize(pairs)
     chosen = pairs.select(F.explode(F.array("upload_id", "prev_upload_id")).alias("upload_id"))
-    picked = parsed.join(chosen, on="upload_id", how="left_semi")
-    prof = profile_uploads(picked, wide_types).select(
-        "upload_id", "column_name", "spark_type", "graph_type", "distinct_count", "row_count")
+    # Only the compared uploads are parsed, once each.
+    parsed = parse_uploads(uploads.join(chosen, on="upload_id", how="left_semi")).persist()
+    try:
+        prof = profile_uploads(parsed, wide_types).select(
+            "upload_id", "column_name", "spark_type", "graph_type", "distinct_count", "row_count")
+    finally:
+        parsed.unpersist()
     cur = pairs.join(prof, on="upload_id", how="inner")
     prev = pairs.join(prof.withColumnRenamed("upload_id", "prev_upload_id"), on="prev_upload_id",
                       how="inner").select(

@@ -24,15 +24,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableprofile.functions.text import finite_or_null, share_pct
+from tableprofile.functions.text import finite_or_null, is_blank, one_decimal, share_pct
 from tableprofile.functions.types import DATE, NUMBER
 from tableprofile.operators.cells import columns_frame, frequency_table, to_cells
-from tableprofile.operators.frequencies import top_with_other_buckets, value_count_buckets
+from tableprofile.operators.frequencies import OTHER_LABEL, value_order
 from tableprofile.operators.histograms import (
-    date_bounds, date_counts, numeric_bounds, numeric_counts)
+    NUMERIC_BINS, date_bin, date_bin_start, date_bounds, numeric_bin, numeric_bounds, numeric_edge)
 from tableprofile.operators.joins import join_on
 from tableprofile.session import materialize
 
@@ -108,37 +108,79 @@ def distribute(freq: DataFrame, summary: DataFrame, group_cols: Sequence[str] =
 
     One row per (group, column_pos, bucket_pos) with ``label, is_null, is_other,
     n, pct``; ``pct`` is of the (group's) row count.
+
+    Value counts and both histograms share one aggregation: each frequency row
+    becomes its value's bucket or its bin, and every bin of a histogram also
+    enters with a count of 0, so empty bins need no join. One window then
+    numbers the buckets (at most a few dozen per column). Top values take one
+    ranking window, limited per task before the shuffle, and one more window
+    for the Other bucket.
     """
     keys = [*group_cols, "column_pos"]
     bounded = not group_cols
-    routes = summary.select(*keys, "__route", F.col("row_count").alias("rows"), "fmin", "fmax",
-                            "dmin", "dmax").filter(F.col("__route").isNotNull())
+    lo, hi, nw = numeric_bounds(F.col("fmin"), F.col("fmax"))
+    mn, dw, last = date_bounds(F.col("dmin"), F.col("dmax"))
+    routes = summary.select(
+        *keys, "__route", F.col("row_count").alias("rows"),
+        F.when(F.col("__route") == _NUMERIC, lo).alias("lo"),
+        F.when(F.col("__route") == _NUMERIC, nw).alias("w"),
+        F.when(F.col("__route") == _DATES, mn).alias("mn"),
+        F.when(F.col("__route") == _DATES, dw).alias("dw"),
+        F.when(F.col("__route") == _DATES, last).when(F.col("__route") == _NUMERIC, F.lit(NUMERIC_BINS))
+        .alias("last")).filter(F.col("__route").isNotNull())
     routed = join_on(freq, routes, keys, how="inner", broadcast_right=bounded)
 
-    values = value_count_buckets(routed.filter(F.col("__route") == _VALUES), group_cols)
-
-    totals = routes.filter(F.col("__route") == _TOP).select(*keys, "rows")
-    top = top_with_other_buckets(routed.filter(F.col("__route") == _TOP), totals, group_cols, k)
-
-    num_routes = routes.filter(F.col("__route") == _NUMERIC)
-    num_bounds = num_routes.select(*keys, "rows", *numeric_bounds(F.col("fmin"), F.col("fmax")))
-    numeric = numeric_counts(routed.filter(F.col("__route") == _NUMERIC), num_bounds, keys,
-                             "num", F.col("n"))
-
-    date_routes = routes.filter(F.col("__route") == _DATES)
-    d_bounds = date_routes.select(*keys, "rows", *date_bounds(F.col("dmin"), F.col("dmax")))
-    dates = date_counts(routed.filter(F.col("__route") == _DATES), d_bounds, keys, "day", F.col("n"))
-
-    hist = numeric.unionByName(dates)
-    hist_rows = routes.filter(F.col("__route").isin(_NUMERIC, _DATES)).select(*keys, "rows")
-    hist = join_on(hist, hist_rows, keys, how="inner", broadcast_right=bounded).select(
-        *keys, "bucket_pos", "label", F.lit(False).alias("is_null"), F.lit(False).alias("is_other"),
-        "n", share_pct(F.col("n"), F.col("rows")).alias("pct"))
-    return values.unionByName(top).unionByName(hist)
-
-
-def _grouped_columns(group_cols: Sequence[str]) -> list[str]:
-    return [*group_cols]
+    # --- value counts and histograms: one aggregation, one numbering window ---
+    route = F.col("__route")
+    is_hist = route.isin(_NUMERIC, _DATES)
+    bin_ = (F.when(route == _NUMERIC, numeric_bin(F.col("num"), F.col("lo"), F.col("w")))
+            .when(route == _DATES, date_bin(F.col("day"), F.col("mn"), F.col("dw"))))
+    shape = [*keys, "__route", "rows", "lo", "w", "mn", "dw"]
+    observed = (routed.filter(route.isin(_VALUES, _NUMERIC, _DATES))
+                .select(*shape, bin_.alias("bin"),
+                        *[F.when(~is_hist, F.col(c)).alias(c) for c in ("text", "key", "num", "day")],
+                        "n")
+                .filter(~is_hist | F.col("bin").isNotNull()))
+    empty_bins = (routes.filter(is_hist)
+                  .select(*shape, F.explode(F.sequence(F.lit(0), F.col("last"))).alias("bin"),
+                          F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("key"),
+                          F.lit(None).cast("double").alias("num"), F.lit(None).cast("date").alias("day"),
+                          F.lit(0).cast("bigint").alias("n")))
+    counted = (observed.unionByName(empty_bins)
+               .groupBy(*shape, "bin", "text", "key", "num", "day").agg(F.sum("n").alias("n")))
+    order = Window.partitionBy(*keys).orderBy(F.col("bin").asc_nulls_last(), *value_order())
+    label = (F.when(route == _NUMERIC, one_decimal(numeric_edge(F.col("lo"), F.col("w"), F.col("bin"))))
+             .when(route == _DATES, date_bin_start(F.col("mn"), F.col("dw"), F.col("bin")).cast("string"))
+             .otherwise(F.coalesce(F.col("text"), F.lit(""))))
+    plain = counted.select(
+        *keys, (F.row_number().over(order) - 1).cast("int").alias("bucket_pos"), label.alias("label"),
+        (~is_hist & F.col("text").isNull()).alias("is_null"), F.lit(False).alias("is_other"),
+        F.col("n").cast("bigint").alias("n"), share_pct(F.col("n"), F.col("rows")).alias("pct"))
+
+    # --- top values and Other ---
+    ranking = Window.partitionBy(*keys).orderBy(F.col("n").desc(), F.col("text").asc(),
+                                                F.col("key").asc_nulls_first())
+    ranked = (routed.filter((route == _TOP) & F.col("text").isNotNull() & ~is_blank(F.col("text")))
+              .withColumn("__rank", F.row_number().over(ranking))
+              .filter(F.col("__rank") <= k)
+              .select(*keys, "rows", "__rank", "text", "n", F.lit(False).alias("__other")))
+    placeholders = routes.filter(route == _TOP).select(
+        *keys, "rows", F.lit(None).cast("int").alias("__rank"), F.lit(None).cast("string").alias("text"),
+        F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("__other"))
+    whole = Window.partitionBy(*keys)
+    taken = F.sum(F.when(~F.col("__other"), F.col("n"))).over(whole)
+    ranks = F.count(F.when(~F.col("__other"), F.lit(1))).over(whole)
+    top_rows = ranked.unionByName(placeholders).select(
+        *keys, "rows", "__other", "__rank", "text", "n",
+        F.coalesce(taken, F.lit(0)).alias("__taken"), ranks.alias("__ranks"))
+    n_top = F.when(F.col("__other"), F.col("rows") - F.col("__taken")).otherwise(F.col("n"))
+    top = top_rows.select(
+        *keys,
+        F.when(F.col("__other"), F.col("__ranks")).otherwise(F.col("__rank") - 1).cast("int").alias("bucket_pos"),
+        F.when(F.col("__other"), F.lit(OTHER_LABEL)).otherwise(F.col("text")).alias("label"),
+        F.lit(False).alias("is_null"), F.col("__other").alias("is_other"),
+        n_top.cast("bigint").alias("n"), share_pct(n_top, F.col("rows")).alias("pct"))
+    return plain.unionByName(top)
 
 
 def column_summary(df: DataFrame, columns: Sequence[str] | None = None, wide_types: bool = False,

@@ -55,11 +55,18 @@ def materialize(df):
     The rows go to the session's checkpoint folder (shared storage on a
     cluster), so a lost executor does not force the whole input to be read again.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
     work_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
-    return df.checkpoint(eager=True)
+    # Without a persisted copy, writing the checkpoint would compute df a second time.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def spread_if_narrow(df):
@@ -75,3 +82,17 @@ def spread_if_narrow(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def computed_once(df):
+    """``df`` with its columns fenced off from filter pushdown.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it by copying the expression into the filter; for an expensive
+    expression (parsing a whole file) that means computing it twice. Passing
+    the row through a one-element ``inline`` makes the columns generator
+    output, which filters are not pushed through, so each is computed once.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

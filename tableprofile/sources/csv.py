@@ -77,8 +77,10 @@ def parse_bodies(uploads: DataFrame, id_col: str = "upload_id", body_col: str =
         from tableprofile.session import spread_if_narrow
 
         uploads = spread_if_narrow(uploads)
+    from tableprofile.session import computed_once
+
     recs = split_records(F.col(body_col))
-    parsed = uploads.select(F.col(id_col), F.transform(recs, split_fields).alias("__recs"))
+    parsed = computed_once(uploads.select(F.col(id_col), F.transform(recs, split_fields).alias("__recs")))
     return parsed.select(
         id_col,
         F.get(F.col("__recs"), 0).alias("header"),
@@ -137,62 +139,62 @@ def decimal_digits(v: Column) -> Column:
     return F.when(v.rlike(_INTEGER_RE), F.length(F.regexp_replace(v, r'^[+-]', '')))
 
 
-def merged_type(kinds: Column, max_digits: Column) -> Column:
-    """The type name that reads every kind in ``kinds`` (a set of non-zero kinds).
+def merged_type(mask: Column, max_digits: Column) -> Column:
+    """The type name that reads every kind whose bit is set in ``mask``.
 
     Integer kinds widen to the wider one, an integer with a double gives double,
     a date with a timestamp gives timestamp, any other mix gives string, and a
-    column with no values is string.
+    column with no values is string. Bit 0 (NULL) is ignored.
     """
+    def bits(*kinds):
+        return sum(1 << k for k in kinds)
+
     def only(*allowed):
-        return F.size(F.filter(kinds, lambda k: ~k.isin(*allowed))) == 0
+        return (mask.bitwiseAND(F.lit(~bits(0, *allowed)))) == 0
 
     def has(kind):
-        return F.array_contains(kinds, F.lit(kind))
+        return mask.bitwiseAND(F.lit(bits(kind))) != 0
 
     numeric = (F.when(has(DOUBLE), F.lit("double"))
                .when(has(DECIMAL), F.concat(F.lit("decimal("), max_digits.cast("string"), F.lit(",0)")))
                .when(has(BIGINT), F.lit("bigint"))
                .otherwise(F.lit("int")))
-    return (F.when(F.size(kinds) == 0, F.lit("string"))
+    return (F.when(only(), F.lit("string"))
             .when(only(INT, BIGINT, DECIMAL, DOUBLE), numeric)
             .when(only(BOOLEAN), F.lit("boolean"))
             .when(only(DATE, TIMESTAMP), F.when(has(TIMESTAMP), F.lit("timestamp")).otherwise(F.lit("date")))
             .otherwise(F.lit("string")))
 
 
-def value_kinds(header: Column, records: Column) -> Column:
-    """``array<array<int>>``: the kind code of every field, records x header columns."""
-    positions = F.sequence(F.lit(0), F.size(header) - 1)
-    return F.transform(records, lambda r: F.transform(positions, lambda i: value_kind(F.get(r, i))))
-
+def kind_masks(header: Column, records: Column) -> Column:
+    """``array<int>``: per header column, a bit for every kind among its values.
 
-def types_from_kinds(header: Column, records: Column, kinds: Column) -> Column:
-    """``array<string>``: each column's type name from its kind codes.
-
-    Digit counts are taken only for columns that hold integers too long for 64 bits.
+    One pass over the records; every value is classified exactly once.
     """
-    positions = F.sequence(F.lit(0), F.size(header) - 1)
-
-    def column_type(i):
-        found = F.array_distinct(F.filter(F.transform(kinds, lambda row: row[i]), lambda k: k > 0))
-        digits = F.when(F.array_contains(found, F.lit(DECIMAL)),
-                        F.array_max(F.transform(records, lambda r: decimal_digits(F.get(r, i)))))
-        return merged_type(found, F.coalesce(digits, F.lit(MAX_DECIMAL_DIGITS)))
-
-    return F.transform(positions, column_type)
+    start = F.array_repeat(F.lit(0), F.size(header))
+    return F.aggregate(records, start, lambda acc, r: F.transform(
+        acc, lambda m, i: m.bitwiseOR(F.call_function("shiftleft", F.lit(1), value_kind(F.get(r, i))))))
 
 
 def infer_types(parsed: DataFrame, header_col: str = "header", records_col: str = "records",
                 name: str = "types") -> DataFrame:
     """Adds ``name``: the inferred type of each header column, from all of its records.
 
-    Every value is classified once, in its own projection, and each column then
-    merges its codes; NULL for texts without a header.
+    Digit counts are taken only for columns that hold integers too long for 64
+    bits. NULL for texts without a header.
     """
-    with_kinds = parsed.withColumn("__kinds", value_kinds(F.col(header_col), F.col(records_col)))
-    types = types_from_kinds(F.col(header_col), F.col(records_col), F.col("__kinds"))
-    return with_kinds.withColumn(name, F.when(F.col(header_col).isNotNull(), types)).drop("__kinds")
+    header, records = F.col(header_col), F.col(records_col)
+    masks = kind_masks(header, records)
+
+    def column_type(m, i):
+        digits = F.when(m.bitwiseAND(F.lit(1 << DECIMAL)) != 0,
+                        F.array_max(F.transform(records, lambda r: decimal_digits(F.get(r, i)))))
+        return merged_type(m, F.coalesce(digits, F.lit(MAX_DECIMAL_DIGITS)))
+
+    from tableprofile.session import computed_once
+
+    types = F.transform(masks, column_type)
+    return computed_once(parsed.withColumn(name, F.when(header.isNotNull(), types)))
 
 
 def typed_value(v: Column, spark_type: Column) -> dict[str, Column]:
