@@ -16,6 +16,10 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     (one row per column, say), never by the data.
     """
     keys = list(keys)
+    if keys == ["column_pos"]:
+        # Column positions are never NULL, so a plain equi-join is the same.
+        side = F.broadcast(right) if broadcast_right else right
+        return left.join(side, on=keys, how=how)
     renamed = right.select(*[F.col(k).alias(f"__rk_{i}") for i, k in enumerate(keys)],
                            *[F.col(c) for c in right.columns if c not in keys])
     if broadcast_right:

@@ -90,3 +90,23 @@ def test_scan_matches_python_csv_on_uploads(spark, sf001):
         width = len(records[0])
         want = [[(r[i] if i < len(r) and r[i] != "" else None) for i in range(width)] for r in records[1:]]
         assert got == want
+
+
+def test_csv_files_read_with_inferred_types(spark, tmp_path):
+    from tableprofile.functions.types import classify
+    from tableprofile.sources.csv import read_csv
+
+    path = tmp_path / "types.csv"
+    path.write_text("i,l,dec,d,dt,ts,b,s,e\n"
+                    "1,3000000000,123456789012345678901,1.5,2024-01-01,2024-01-01 10:00:00,true,x,\n"
+                    "2,4,5,2,2024-01-02,2024-01-02 11:30:00,FALSE,y,\n")
+    df = read_csv(spark, str(path))
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        "int", "bigint", "decimal(21,0)", "double", "date", "timestamp", "boolean", "string", "string"]
+    assert [classify(f.dataType) for f in df.schema.fields] == [
+        "NUMBER", "STRING", "STRING", "NUMBER", "DATE", "STRING", "BOOLEAN", "STRING", "STRING"]
+    multi = tmp_path / "multi.csv"
+    multi.write_text('id,t\n1,"l1\nl2"\n3,""\n4,\n5,"  "\n6\n7,a,extra\n')
+    rows = read_csv(spark, str(multi)).orderBy("id").collect()
+    assert [r["t"] for r in rows] == ["l1\nl2", None, None, "  ", None, "a"]
+    assert read_csv(spark, str(multi), multiLine=False).count() == 7

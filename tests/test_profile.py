@@ -64,7 +64,7 @@ def hist(spark, values):
     return [r["label"] for r in rows], [r["n"] for r in rows]
 
 
-def test_numeric_histogram_fixtures(spark):
+def test_numeric_histogram_cases(spark):
     base = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 55.0, 100.0, None, None]
     labels, counts = hist(spark, base)
     assert labels == [f"{10.0 * i:.1f}" for i in range(11)]
@@ -92,7 +92,7 @@ def days(spark, offsets):
     return [r["label"] for r in rows], [r["n"] for r in rows]
 
 
-def test_date_histogram_fixtures(spark):
+def test_date_histogram_cases(spark):
     labels, counts = days(spark, [0, 0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 48])
     assert len(counts) == 25 and counts[:5] == [4, 2, 2, 2, 1] and counts[-1] == 1
     assert labels[1] == "2024-01-03"
@@ -109,7 +109,7 @@ def top(spark, values, k=3):
     return [(r["label"], r["is_other"], r["n"], r["pct"]) for r in rows]
 
 
-def test_top_values_fixtures(spark):
+def test_top_values_cases(spark):
     values = ["a"] * 4 + ["b"] * 3 + ["c"] * 2 + ["d"] * 2 + [None] * 5 + ["  "] * 4
     assert top(spark, values) == [("a", False, 4, 20.0), ("b", False, 3, 15.0), ("c", False, 2, 10.0),
                                   ("Other", True, 11, 55.0)]
