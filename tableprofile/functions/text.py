@@ -17,11 +17,6 @@ def col_ref(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def as_text(c: Column) -> Column:
-    """A value's text as a cast to string gives it; NULL stays NULL."""
-    return c.cast("string")
-
-
 def as_text_or_empty(c: Column) -> Column:
     """A value's text, with NULL shown as the empty string."""
     return F.coalesce(c.cast("string"), F.lit(""))

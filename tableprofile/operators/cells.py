@@ -20,7 +20,6 @@ every NaN as one value, so ``distinct`` counts follow the profiler's rules.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +31,6 @@ from tableprofile.functions.types import DATE, classify, type_name
 CELL_FIELDS = ("text", "key", "num", "day")
 
 
-@dataclass(frozen=True)
-class ColumnInfo:
-    pos: int
-    name: str
-    spark_type: str
-    data_type: str
-
-
 def column_infos(schema: T.StructType, columns: Sequence[str] | None = None,
                  wide_types: bool = False) -> list[tuple[int, T.StructField]]:
     """(position, field) pairs for the chosen columns, in schema order."""

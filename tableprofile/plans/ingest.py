@@ -20,7 +20,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableprofile.functions.names import clean_names, unique_names
 from tableprofile.functions.types import classify_expr
@@ -352,13 +351,6 @@ def profile_drift(uploads: DataFrame, wide_types: bool = False) -> DataFrame:
                        F.col("prev_row_count").cast("bigint"), F.col("row_count").cast("bigint"))
 
 
-def upload_row_schema() -> T.StructType:
-    return T.StructType([T.StructField("upload_id", T.LongType()),
-                         T.StructField("file_name", T.StringType()),
-                         T.StructField("uploaded_at", T.TimestampNTZType()),
-                         T.StructField("body", T.StringType())])
-
-
 def ingest_csv_file(spark: SparkSession, csv_path: str, parquet_path: str, mode: str = "ignore",
                     preview_size: int = PREVIEW_ROWS, order_by=None, **reader_options):
     """CSV files in; Parquet copy, profile and preview out: ``(profile, preview)``.

@@ -10,7 +10,6 @@ import datetime as dt
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tableprofile.plans import ingest
 from tableprofile.sources.csv import parse_bodies, scan_fields
