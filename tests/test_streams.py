@@ -64,3 +64,27 @@ def test_lateness_matches_brute_force(spark):
     counts, late = brute_force_lateness(rows)
     assert {r["day"]: r["n"] for r in got if r["day"] is not None} == counts
     assert [r["n"] for r in got if r["day"] is None] == [late]
+
+
+def test_lateness_on_readings_matches_running_maximum(spark, data_dir):
+    readings = spark.read.parquet(str(data_dir / "odd" / "readings.parquet"))
+    rows = [(r["read_at"], r["arrived_at"]) for r in readings.select("read_at", "arrived_at").collect()]
+    rows.sort(key=lambda x: x[1])
+    counts, late, best, i = {}, 0, None, 0
+    while i < len(rows):
+        j = i
+        while j < len(rows) and rows[j][1] == rows[i][1]:
+            j += 1
+        mark = best - dt.timedelta(hours=24) if best is not None else None
+        for event, _ in rows[i:j]:
+            if event is None or (mark is not None and event < mark):
+                late += 1
+            else:
+                counts[event.date()] = counts.get(event.date(), 0) + 1
+        for event, _ in rows[i:j]:
+            if event is not None and (best is None or event > best):
+                best = event
+        i = j
+    got = daily_counts_with_lateness(readings.select(F.col("read_at").alias("event_at"), "arrived_at")).collect()
+    assert {r["day"]: r["n"] for r in got if r["day"] is not None} == counts
+    assert [r["n"] for r in got if r["day"] is None] == [late]

@@ -226,3 +226,36 @@ def test_stored_copy_profiles_like_the_ingest(spark, data_dir, tmp_path):
         again = sorted(tuple(r) for r in profile_table(stored).collect())
         ingested = sorted(tuple(r)[1:] for r in profiles if r["upload_id"] == uid)
         assert again == ingested, uid
+
+
+def test_profile_drift_against_plain_python(spark, data_dir):
+    files = spark.read.parquet(str(data_dir / "odd" / "csv_files.parquet"))
+    meta = files.select("upload_id", "file_name", "uploaded_at", "body").collect()
+    with_header = [r for r in meta if read_records(r["body"])]
+    by_name = {}
+    for r in sorted(with_header, key=lambda r: (r["uploaded_at"], r["upload_id"])):
+        by_name.setdefault(r["file_name"], []).append(r["upload_id"])
+    prof = {}
+    for r in ingest.profile_uploads(ingest.parse_uploads(files)).collect():
+        prof.setdefault(r["upload_id"], {})[r["column_name"]] = (
+            r["spark_type"], r["graph_type"], r["distinct_count"], r["row_count"])
+    want = set()
+    for name, ids in by_name.items():
+        if len(ids) < 2:
+            continue
+        prev, cur = ids[-2], ids[-1]
+        p, c = prof.get(prev, {}), prof.get(cur, {})
+        for col in set(p) | set(c):
+            a, b = p.get(col), c.get(col)
+            if a is None:
+                status = "added"
+            elif b is None:
+                status = "removed"
+            elif a[:3] != b[:3]:
+                status = "changed"
+            else:
+                status = "same"
+            a, b = a or (None,) * 4, b or (None,) * 4
+            want.add((name, col, prev, cur, status, a[0], b[0], a[1], b[1], a[2], b[2], a[3], b[3]))
+    got = {tuple(r) for r in ingest.profile_drift(files).collect()}
+    assert got == want
