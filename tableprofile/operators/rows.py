@@ -40,11 +40,16 @@ def page_rows(df: DataFrame, page: int, size: int, order_by: Sequence[str | Colu
     """
     if page < 0 or size < 0:
         raise ValueError("page and size must not be negative")
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    columns = list(df.columns)
+    order = [col_ref(c) if isinstance(c, str) else c for c in order_by]
+    if not order:
+        # No order given: rows keep the order in which the input is read.
+        df = df.withColumn("__seq", F.monotonically_increasing_id())
+        order = [F.col("__seq")]
     picked = df.orderBy(*order).offset(page * size).limit(size)
     w = Window.orderBy(*order)
     return picked.select((F.row_number().over(w) + F.lit(page * size)).cast("bigint").alias(position),
-                         *[col_ref(c) for c in df.columns])
+                         *[col_ref(c) for c in columns])
 
 
 def preview_rows(df: DataFrame, size: int = 100, order_by: Sequence[str | Column] = (),

@@ -102,3 +102,10 @@ def test_csv_file_ingest_keeps_or_replaces_the_copy(spark, tmp_path):
     assert profile.first()["row_count"] == 1 and preview.count() == 1
     with pytest.raises(Exception):
         ingest_csv_file(spark, str(tmp_path / "missing.csv"), str(tmp_path / "other"))
+
+
+def test_preview_without_order_keeps_input_order(spark):
+    df = spark.createDataFrame([(i, f"r{i}") for i in range(150)], "id int, s string").coalesce(1)
+    prev = rows.preview_rows(df, 100).orderBy("row_no").collect()
+    assert [r["id"] for r in prev] == [str(i) for i in range(100)]
+    assert rows.page_rows(df, 1, 100, []).count() == 50
