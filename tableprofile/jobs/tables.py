@@ -295,3 +295,8 @@ def readings_stored_scan(spark: SparkSession, folder: str) -> DataFrame:
     target = job_dir(spark, "stored_scan", dataset_label(folder), "readings")
     parquet.write_parquet(_readings(spark, folder), target, mode="overwrite")
     return parquet.scan_sql(spark, target, "SELECT * FROM {t}")
+
+
+def first_score_histogram_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """first_score histogram per class code, each class binned over its own finite range."""
+    return histograms.numeric_histogram(_gradebook(spark, folder), "first_score", group_cols=["class_code"])

@@ -201,3 +201,12 @@ def test_routed_distribution_matches_one_column_operators(spark, sf001):
         assert got == sorted((b["bucket_pos"], b["label"], b["n"]) for b in want), name
         if kind != "COLUMN" or d < 10:
             assert sum(b[2] for b in got) == rows
+
+
+def test_grouped_histogram_matches_each_group_alone(spark, sf001):
+    g = spark.read.parquet(f"{sf001}/gradebook.parquet")
+    grouped = histograms.numeric_histogram(g, "first_score", group_cols=["class_code"])
+    for code in ("MATH-101", "BIO-101"):
+        alone = histograms.numeric_histogram(g.filter(F.col("class_code") == code), "first_score").collect()
+        mine = grouped.filter(F.col("class_code") == code).drop("class_code").collect()
+        assert sorted(map(tuple, mine)) == sorted(map(tuple, alone))
