@@ -16,6 +16,11 @@ from pyspark.sql import SparkSession
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
+def _is_remote(spark: SparkSession) -> bool:
+    """True for a Spark Connect session, which has no SparkContext on this side."""
+    return type(spark).__module__.startswith("pyspark.sql.connect")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job state, from ``spark.checkpoint.dir``.
 
@@ -58,6 +63,9 @@ def materialize(df):
     from pyspark import StorageLevel
 
     spark = df.sparkSession
+    if _is_remote(spark):
+        # A remote (Spark Connect) session checkpoints in the server's own folder.
+        return df.checkpoint(eager=True)
     work_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
@@ -76,7 +84,7 @@ def spread_if_narrow(df):
     leaves most cores idle during CPU-heavy work per row. Inputs that already
     have enough partitions (any large table) are returned as they are.
     """
-    if df.isStreaming:
+    if df.isStreaming or _is_remote(df.sparkSession):
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
