@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableprofile.session import materialize
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -31,10 +33,13 @@ def ordinal_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     """
     n = _partitions(df, partitions)
     sort_keys = [*(F.col(g).asc_nulls_first() for g in group_cols), *order]
-    ranged = (df.repartitionByRange(n, *sort_keys)
-              .sortWithinPartitions(*sort_keys)
-              .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id()))
+    # Range bounds come from a sample seeded per shuffle, and positions inside a
+    # partition depend on it, so each row's partition and position are kept
+    # once and read by both the counts and the final join.
+    ranged = materialize(df.repartitionByRange(n, *sort_keys)
+                         .sortWithinPartitions(*sort_keys)
+                         .withColumn("__pid", F.spark_partition_id())
+                         .withColumn("__mid", F.monotonically_increasing_id()))
     counts = ranged.groupBy("__pid", *group_cols).agg(
         F.count(F.lit(1)).alias("__cnt"), F.min("__mid").alias("__first"))
     before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableprofile.session import materialize
+
 DEFAULT_DELAY_MICROS = 24 * 3600 * 1_000_000
 
 
@@ -47,8 +49,10 @@ def late_flags(rows: DataFrame, event_col: str = "event_at", arrival_col: str =
                          F.col(arrival_col).cast("timestamp_ntz"))
     e = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                          F.col(event_col).cast("timestamp_ntz"))
-    ranged = (rows.withColumn("__t", t).withColumn("__e", e)
-              .repartitionByRange(n, "__t").withColumn("__pid", F.spark_partition_id()))
+    # Range bounds come from a sample seeded per shuffle, so the partition each
+    # row landed in is kept once and read by both branches below.
+    ranged = materialize(rows.withColumn("__t", t).withColumn("__e", e)
+                         .repartitionByRange(n, "__t").withColumn("__pid", F.spark_partition_id()))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: the running maximum over earlier partitions needs no big window.
     carry = (ranged.groupBy("__pid").agg(F.max("__e").alias("__pmax"))

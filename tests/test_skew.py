@@ -12,11 +12,10 @@ from tableprofile.operators.ordinal import ordinal_within
 
 def test_ordinal_within_hot_group(spark):
     rng = random.Random(5)
-    rows = [("hot" if i % 3 == 0 else f"g{rng.randrange(40)}", rng.randrange(10**6), i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "grp string, t bigint, id int")
+    # Enough rows that range bounds come from a sample, not from every row.
+    rows = [("hot" if i % 3 == 0 else f"g{rng.randrange(40)}", rng.randrange(10**6), i) for i in range(30000)]
+    df = spark.createDataFrame(rows, "grp string, t bigint, id int").repartition(6)
     out = ordinal_within(df, ["grp"], [F.col("t").asc(), F.col("id").asc()], partitions=8)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
     got = {r["id"]: r["ordinal"] for r in out.collect()}
     by_group = {}
     for g, t, i in rows:
