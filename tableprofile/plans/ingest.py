@@ -261,10 +261,16 @@ def ingest_and_profile(uploads: DataFrame, root: str, wide_types: bool = False,
     """
     parsed = parse_uploads(uploads).persist()
     try:
-        store_uploads(parsed, root, overwrite)
-        write_previews(parsed, f"{root}/_previews")
-        # The profile is built from checkpointed tables, so the parse can be released.
-        return profile_uploads(parsed, wide_types)
+        # Storing copies is mostly small write jobs and profiling is mostly executor
+        # work, so they run side by side; a failure in either raises here.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            stored = pool.submit(store_uploads, parsed, root, overwrite)
+            previews = pool.submit(write_previews, parsed, f"{root}/_previews")
+            # The profile is built from checkpointed tables, so the parse can be released.
+            profile = profile_uploads(parsed, wide_types)
+            stored.result()
+            previews.result()
+        return profile
     finally:
         parsed.unpersist()
 
