@@ -1,0 +1 @@
+"""Column expressions shared by the operators: type classes, value text, names."""

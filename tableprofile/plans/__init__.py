@@ -1,0 +1 @@
+"""Whole jobs: profiles of tables and groups, and the upload ingest."""

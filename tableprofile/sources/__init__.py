@@ -1,0 +1 @@
+"""Inputs and stored copies: CSV text and files, Parquet."""

@@ -1,0 +1 @@
+"""Profiles kept current from streams, with restart-safe state."""
