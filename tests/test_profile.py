@@ -210,3 +210,24 @@ def test_grouped_histogram_matches_each_group_alone(spark, sf001):
         alone = histograms.numeric_histogram(g.filter(F.col("class_code") == code), "first_score").collect()
         mine = grouped.filter(F.col("class_code") == code).drop("class_code").collect()
         assert sorted(map(tuple, mine)) == sorted(map(tuple, alone))
+
+
+def test_profile_json_documents_match_the_profile(spark, sf001):
+    import json
+
+    from tableprofile.plans.profile import profile_json
+
+    g = spark.read.parquet(f"{sf001}/gradebook.parquet")
+    prof = profile_table(g)
+    records = {r["column_pos"]: r for r in prof.collect()}
+    for row in profile_json(prof).collect():
+        doc = json.loads(row["profile_json"])
+        rec = records[row["column_pos"]]
+        assert doc["columnName"] == rec["column_name"] == row["column_name"]
+        assert (doc["graphType"], doc["distinctCount"], doc["rowSize"]) == \
+            (rec["graph_type"], rec["distinct_count"], rec["row_count"])
+        if rec["graph_data"] is None:
+            assert doc["graphData"] is None
+        else:
+            assert [(b["label"], b["n"]) for b in doc["graphData"]] == \
+                [(b["label"], b["n"]) for b in rec["graph_data"]]
