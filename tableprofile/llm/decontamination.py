@@ -65,7 +65,7 @@ class ItemIndex:
             for item, low, high in self._bands(part):
                 if item in found and found[item][0] == 0:
                     continue
-                edits, end = aligned(self.texts[item], part, low, high)
+                edits, end = aligned(self.texts[item], part, low, high, int(self.edits[item]))
                 if edits <= self.edits[item]:
                     found[item] = min(found.get(item, (edits, begin + end)), (edits, begin + end))
         return [(self.ids[i], *found[i]) for i in sorted(found)]
@@ -85,13 +85,20 @@ class ItemIndex:
         # Bands are two widths long and start every width, so k + 1 neighbouring diagonals lie in one.
         key = np.concatenate([item << 40 | band + (1 << 30), item << 40 | band - 1 + (1 << 30)])
         key, count = np.unique(key, return_counts=True)
-        item = key >> 40
-        for i, b in zip(item[ok := count >= self.least[item]], (key & ((1 << 40) - 1))[ok] - (1 << 30), strict=True):
-            yield int(i), int(b * (self.edits[i] + 1)), int((b + 2) * (self.edits[i] + 1) - 1)
+        enough = key[count >= self.least[key >> 40]]
+        for i, b in zip((enough >> 40).tolist(), ((enough & ((1 << 40) - 1)) - (1 << 30)).tolist(), strict=True):
+            # A q-gram of the item counts once, however often the text repeats it.
+            shared = self.place[hit[(item == i) & ((band == b) | (band == b + 1))]]
+            if len(np.unique(shared)) >= self.least[i]:
+                width = int(self.edits[i]) + 1
+                yield i, b * width, (b + 2) * width - 1
 
 
-def aligned(item: bytes, text: bytes, low: int, high: int) -> tuple[int, int]:
-    """Least edits between ``item`` and any piece of ``text`` on diagonals near ``[low, high]``, and its end."""
+def aligned(item: bytes, text: bytes, low: int, high: int, most: int) -> tuple[int, int]:
+    """Least edits between ``item`` and any piece of ``text`` on diagonals near ``[low, high]``, and its end.
+
+    Stops with a number above ``most`` once no alignment can stay within it.
+    """
     exact = text.find(item, max(0, low), max(0, high) + len(item))
     if exact >= 0:
         return 0, exact + len(item)
@@ -107,6 +114,8 @@ def aligned(item: bytes, text: bytes, low: int, high: int) -> tuple[int, int]:
         best = cost + (around[i:i + len(steps)] != letter)
         best[:-1] = np.minimum(best[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(best - steps) + steps
+        if i % 8 == 7 and cost.min() > most:
+            break
     at = int(cost.argmin())
     return int(cost[at]), len(item) + low + at
 
