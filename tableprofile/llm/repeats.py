@@ -14,6 +14,10 @@ row per window would be many times the corpus, so windows travel in runs:
 3. What is left are runs where a repeated passage begins or ends. The same step
    is taken again with a longer sample, up to the window itself.
 
+A window already known to be repeated still takes part, with ``many`` 0, so that
+others can meet it. Names of single windows have 64 bits: among 10**12 of them,
+which is what is left of about 100 TB, some ten thousand agree by chance.
+
 Only counts are gathered for each name, never the runs that share it, so a
 passage that a third of all documents holds costs no more than any other.
 """
@@ -28,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprofile.llm.common import stored
-from tableprofile.llm.fingerprints import OTHER_BASE, Runs, leftmost_minima
+from tableprofile.llm.fingerprints import Runs, leftmost_minima
 
 SEGMENT = 1 << 20
 RUNS = "key long, first int, many int, gram long, name long"
@@ -43,8 +47,8 @@ def runs_of(values: np.ndarray, size: int, gram: int, begin: int = 0, end: int |
         part = Runs(values[a:b + size - 1])
         names = part.windows(gram)
         if gram == size:
-            first, sample = np.arange(b - a), names
-            stop, other = first + 1, Runs(values[a:b + size - 1], OTHER_BASE).windows(size)
+            first, sample, other = np.arange(b - a), names, names
+            stop = first + 1
         else:
             lowest = leftmost_minima(names, size - gram + 1)
             first = np.flatnonzero(np.diff(lowest, prepend=-1))
@@ -60,9 +64,15 @@ def _found(batches: Iterator[pa.RecordBatch], units: Callable[[bytes], np.ndarra
         rows, held = [], 0
         for i, (key, text) in enumerate(zip(batch.column("key").to_pylist(), batch.column("data"), strict=True)):
             values = units(text.as_py() or b"")
-            spans = [(0, None)] if within is None else merged(within[i].as_py())
-            for begin, end in spans:
+            spans = [(0, None, False)]
+            if within is not None:
+                runs = within[i].as_py()
+                spans = [(*span, settled) for settled in (False, True)
+                         for span in merged([r for r in runs if r["settled"] == settled])]
+            for begin, end, settled in spans:
                 for first, many, sample, name in runs_of(values, size, gram, begin, end):
+                    if settled and gram == size:
+                        many = many * 0
                     rows.append((np.full(len(first), key, dtype=np.int64), first.astype(np.int32),
                                  many.astype(np.int32), sample, name))
                     held += len(first)
@@ -99,24 +109,24 @@ def repeated_windows(texts: DataFrame, units: Callable[[bytes], np.ndarray], siz
     """
     source, found = texts, None
     for gram in grams:
-        runs = stored(source.mapInArrow(lambda rows, g=gram: _found(rows, units, size, g), RUNS), "runs")
+        # Runs are found twice, by the count and by the join: that costs less than keeping them.
+        runs = source.mapInArrow(lambda rows, g=gram: _found(rows, units, size, g), RUNS)
+        shared = runs.groupBy("gram").count().filter("count > 1").select("gram")
         if gram == size:
-            again = runs.groupBy("gram", "name").count().filter("count > 1").select("gram", "name")
-            done = runs.join(again, ["gram", "name"]).select("key", "first", "many")
+            done = runs.filter("many > 0").join(shared, "gram").select("key", "first", "many")
             return _by_key(done if found is None else found.unionByName(done), "spans")
-        shared = (runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("low"),
-                                           F.max("name").alias("high"))
-                  .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed")))
         met = stored(runs.join(shared, "gram"), "met")
-        copies = met.filter("mixed").groupBy("gram", "name").agg(
+        copies = met.groupBy("gram", "name").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first", "many")).alias("one"))
         copies = stored(copies, "copies")
-        whole = met.filter("not mixed").select("key", "first", "many").unionByName(
-            met.filter("mixed").join(copies.filter("copies > 1").select("gram", "name"), ["gram", "name"])
-            .select("key", "first", "many"))
+        whole = met.join(copies.filter("copies > 1").select("gram", "name"), ["gram", "name"]).select(
+            "key", "first", "many")
         found = whole if found is None else found.unionByName(whole)
-        # One run stands for all with the same text: the others are settled, but may meet a shorter one.
-        source = texts.join(_by_key(copies.select("one.*"), "within"), "key")
+        # One run stands for all with the same text. Where all runs of a sample have the same text, nothing is left.
+        mixed = copies.groupBy("gram").count().filter("count > 1").select("gram")
+        left = copies.join(mixed, "gram").select("one.*", (F.col("copies") > 1).alias("settled"))
+        source = texts.join(left.groupBy("key").agg(F.collect_list(F.struct("first", "many", "settled")).alias(
+            "within")), "key")
     raise ValueError("the last sample length must be the window size")
 
 

@@ -26,8 +26,8 @@ def byte_values(text: bytes) -> np.ndarray:
 
 
 def doubling(threshold: int) -> tuple[int, ...]:
-    """Lengths that double up to the threshold, from a quarter of it."""
-    return tuple(sorted({max(1, threshold // 4), max(1, threshold // 2), threshold}))
+    """Lengths that double up to the threshold, from half of it."""
+    return tuple(sorted({max(1, threshold // 2), threshold}))
 
 
 def cut_repeats(documents: DataFrame, threshold: int = 200, text: str = "text",
