@@ -50,7 +50,8 @@ def cut_repeated_spans(documents: DataFrame, size: int = 35, text: str = "text",
     rows = documents.select(F.struct(*[documents[c] for c in others]).alias("row"),
                             text_of(documents, text).cast("binary").alias("data"))
     rows = rows.withColumn("key", F.xxhash64(F.col("row").getField(doc_id), "data"))
-    spans = repeated_windows(rows.select("key", "data"), word_values, size, (max(1, size // 4), size))
+    # The search gets the same columns as the join below, so both can use one shuffle of the texts.
+    spans = repeated_windows(rows, word_values, size, (max(1, size // 4), size))
     joined = rows.join(spans, "key", "left").select("row", "data", "spans")
     kind = joined.select("row").schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
 

@@ -45,7 +45,8 @@ def cut_repeats(documents: DataFrame, threshold: int = 200, text: str = "text",
     rows = documents.select(F.struct(*[documents[c] for c in others]).alias("row"),
                             text_of(documents, text).cast("binary").alias("data"))
     rows = rows.withColumn("key", F.xxhash64(F.col("row").getField(doc_id), "data"))
-    spans = repeated_windows(rows.select("key", "data"), byte_values, threshold, doubling(threshold))
+    # The search gets the same columns as the join below, so both can use one shuffle of the texts.
+    spans = repeated_windows(rows, byte_values, threshold, doubling(threshold))
     joined = rows.join(spans, "key", "left").select("row", "data", "spans")
     kind = joined.select("row").schema
     kind = kind.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
