@@ -1,8 +1,9 @@
 """Jobs that read the readings log as a stream and keep summaries current.
 
-The log is read from its Parquet file as a file stream; progress and state
-live under the session's shared folder, so running a job again resumes where
-it stopped and never counts a row twice.
+The log is read from its Parquet files as a file stream. Progress and state live
+in the folder given as ``state``: running a job again with the same one resumes
+where it stopped and never counts a row twice. Without it, each run has a new
+folder under the session's shared one and reads the whole log.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tableprofile.jobs.tables import read_table
 from tableprofile.operators.frequencies import top_with_other_buckets, value_count_buckets
 from tableprofile.operators.joins import join_on
 from tableprofile.plans.profile import SUMMARY_COLUMNS, summarize
-from tableprofile.session import dataset_label, job_dir
+from tableprofile.session import run_dir
 from tableprofile.streaming.counts import current_frequencies, run_frequency_stream, stream_columns
 from tableprofile.streaming.lateness import daily_counts_with_lateness, read_log, run_log_stream
 
@@ -35,24 +36,25 @@ def _use_disk_state(spark: SparkSession) -> None:
 
 
 def readings_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The readings log as a streaming DataFrame, in file and row order."""
+    """The readings log as a streaming DataFrame, from one Parquet file or a folder of them."""
     schema = read_table(spark, folder, "readings").schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", "readings.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    # A pattern that fits this one name: a stream takes a single file only by pattern.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder}/readings.parque[t]"))
 
 
-def _frequencies(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
-    base = job_dir(spark, "streams", dataset_label(folder), name)
+def _frequencies(spark: SparkSession, folder: str, state: str | None, columns=None) -> DataFrame:
+    base = state or run_dir(spark, "streams")
     _use_disk_state(spark)
     run_frequency_stream(readings_stream(spark, folder), f"{base}/checkpoint", f"{base}/changes",
                          columns)
     return current_frequencies(spark, f"{base}/changes")
 
 
-def readings_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
+def readings_summary_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Column summary of readings, kept current as the log streams in."""
     schema = read_table(spark, folder, "readings").schema
-    freq = _frequencies(spark, folder, "column_summary")
+    freq = _frequencies(spark, folder, state)
     return summarize(freq, stream_columns(spark, schema)).select(*SUMMARY_COLUMNS)
 
 
@@ -61,22 +63,22 @@ def _with_rows(freq: DataFrame) -> tuple[DataFrame, DataFrame]:
     return join_on(freq, totals, ["column_pos"], how="inner"), totals
 
 
-def status_value_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+def status_value_counts_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Value counts of the readings status word, kept current as the log streams in."""
-    freq, _ = _with_rows(_frequencies(spark, folder, "status_counts", ["status"]))
+    freq, _ = _with_rows(_frequencies(spark, folder, state, ["status"]))
     return value_count_buckets(freq, bounded=False).select("bucket_pos", "label", "is_null", "n", "pct")
 
 
-def device_top_stream(spark: SparkSession, folder: str) -> DataFrame:
+def device_top_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Top three devices plus Other, kept current as the log streams in."""
-    freq, totals = _with_rows(_frequencies(spark, folder, "device_top", ["device"]))
+    freq, totals = _with_rows(_frequencies(spark, folder, state, ["device"]))
     return top_with_other_buckets(freq, totals).select(
         "bucket_pos", "label", "is_null", "is_other", "n", "pct")
 
 
-def daily_readings_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
+def daily_readings_with_lateness(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """On-time readings per event day and the number of late ones, from the streamed log."""
-    base = job_dir(spark, "streams", dataset_label(folder), "lateness")
+    base = state or run_dir(spark, "streams")
     run_log_stream(readings_stream(spark, folder), f"{base}/checkpoint", f"{base}/log",
                    "read_at", "arrived_at")
     return daily_counts_with_lateness(read_log(spark, f"{base}/log"))

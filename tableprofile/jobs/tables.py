@@ -10,7 +10,6 @@ sensor log that users profile) and ``csv_files`` (the raw uploads).
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from tableprofile.operators import approx, histograms, rows
 from tableprofile.operators.frequencies import top_k_values, top_with_other, value_counts
 from tableprofile.operators.uniqueness import minimal_unique_column_sets
 from tableprofile.plans import profile
-from tableprofile.session import dataset_label, job_dir
+from tableprofile.session import run_dir
 from tableprofile.sources import parquet
 
 GRADEBOOK_NUMERIC = ["first_score", "final_pct", "hw_1", "hw_1_remark", "hw_2", "attendance_pct", "attempt"]
@@ -274,7 +273,7 @@ def readings_as_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def gradebook_parquet_copy(spark: SparkSession, folder: str) -> DataFrame:
     """The gradebook stored with cleaned names as Parquet (replacing any copy), read back."""
-    target = job_dir(spark, "parquet_copy", dataset_label(folder), "gradebook")
+    target = run_dir(spark, "parquet_copy")
     parquet.write_parquet(normalize_columns(_gradebook(spark, folder)), target, mode="overwrite")
     return spark.read.parquet(target)
 
@@ -284,7 +283,7 @@ def readings_copy_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
     The second request finds a table there and changes nothing.
     """
-    target = job_dir(spark, "copy_if_absent", dataset_label(folder), uuid.uuid4().hex)
+    target = run_dir(spark, "copy_if_absent")
     parquet.write_parquet(_readings(spark, folder), target, mode="ignore")
     parquet.write_parquet(_gradebook(spark, folder), target, mode="ignore")
     return spark.read.parquet(target)
@@ -292,7 +291,7 @@ def readings_copy_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_stored_scan(spark: SparkSession, folder: str) -> DataFrame:
     """readings stored as Parquet, read back and queried by SQL under a private name."""
-    target = job_dir(spark, "stored_scan", dataset_label(folder), "readings")
+    target = run_dir(spark, "stored_scan")
     parquet.write_parquet(_readings(spark, folder), target, mode="overwrite")
     return parquet.scan_sql(spark, target, "SELECT * FROM {t}")
 

@@ -82,9 +82,6 @@ def to_cells(df: DataFrame, columns: Sequence[str] | None = None, wide_types: bo
     Columns are addressed by position, so names with dots, backticks or repeats
     are safe, and none of our working names can clash with a user column.
     """
-    from tableprofile.session import spread_if_narrow
-
-    df = spread_if_narrow(df)
     schema = df.schema
     picked = column_infos(schema, columns, wide_types)
     n = len(schema.fields)

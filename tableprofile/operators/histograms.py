@@ -55,7 +55,7 @@ def numeric_edge(lo: Column, w: Column, pos: Column) -> Column:
 
 def numeric_bucket_frame(bounds: DataFrame, keys: Sequence[str], bins: int = NUMERIC_BINS) -> DataFrame:
     """Every bin of every group: ``keys..., bucket_pos, edge, label`` (from ``lo``, ``w``)."""
-    return (bounds
+    return (bounds.filter("lo is not null and w is not null")
             .select(*keys, "lo", "w",
                     F.explode(F.sequence(F.lit(0), F.lit(bins))).alias("bucket_pos"))
             .withColumn("edge", numeric_edge(F.col("lo"), F.col("w"), F.col("bucket_pos")))
@@ -102,7 +102,7 @@ def date_bin_start(mn: Column, w: Column, pos: Column) -> Column:
 
 def date_bucket_frame(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every bin of every group: ``keys..., bucket_pos, label`` (from ``mn``, ``w``, ``last``)."""
-    return (bounds
+    return (bounds.filter("mn is not null")
             .select(*keys, "mn", "w", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("bucket_pos"))
             .withColumn("label", date_bin_start(F.col("mn"), F.col("w"), F.col("bucket_pos")).cast("string")))
 

@@ -6,7 +6,7 @@ Each uploaded file is one row (``upload_id``, ``file_name``, ``uploaded_at``,
 only shuffles are the ones the profile itself needs.
 
 Stored copies live under one root, one folder per upload
-(``<root>/upload_id=<id>``). Uploads that share a schema are written by one
+(``<root>/upload-id=<id>``). Uploads that share a schema are written by one
 partitioned Parquet write, so the number of write jobs follows the number of
 distinct schemas, not of files. A manifest (``<root>/_manifest``) lists the
 copies written completely; a rerun writes only uploads not listed, replacing
@@ -163,8 +163,12 @@ def _signature(parsed: DataFrame) -> Column:
     return F.to_json(F.arrays_zip(F.col("names").alias("n"), F.col("types").alias("t")))
 
 
+#: Partition column of the stored copies. Cleaned names hold no hyphen, so no upload has such a column.
+COPY_KEY = "upload-id"
+
+
 def _manifest_schema() -> str:
-    return "upload_id bigint, column_count int, stored_rows bigint, signature string"
+    return "upload_id bigint, column_count int, stored_rows bigint, signature string, stored_at timestamp"
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +185,7 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
 def store_uploads(parsed: DataFrame, root: str, overwrite: bool = False) -> DataFrame:
     """Writes the typed copy of every upload with a header; returns the manifest.
 
-    Copies already listed in the manifest with the same schema are kept as they
-    are unless ``overwrite``. Each distinct schema is one partitioned write that
+    Copies already listed in the manifest are kept as they are unless ``overwrite``. Each distinct schema is one partitioned write that
     replaces only the folders of its own uploads, so a partial folder left by a
     stopped run is replaced and complete ones are never touched.
     """
@@ -193,8 +196,8 @@ def store_uploads(parsed: DataFrame, root: str, overwrite: bool = False) -> Data
                           F.size("records").cast("bigint").alias("stored_rows"),
                           F.size("names").cast("int").alias("column_count")))
     if not overwrite:
-        done = read_manifest(spark, root).select("upload_id", "signature")
-        candidates = candidates.join(done, on=["upload_id", "signature"], how="left_anti")
+        done = read_manifest(spark, root).select("upload_id")
+        candidates = candidates.join(done, on="upload_id", how="left_anti")
     candidates = candidates.persist()
     try:
         # One entry per distinct schema: bounded by the variety of layouts, not by rows.
@@ -211,7 +214,8 @@ def store_uploads(parsed: DataFrame, root: str, overwrite: bool = False) -> Data
                 for done in [pool.submit(_write_group, candidates, g, root) for g in wave]:
                     done.result()
             listed = candidates.filter(F.col("signature").isin([g["signature"] for g in wave]))
-            (listed.select("upload_id", "column_count", "stored_rows", "signature")
+            (listed.select("upload_id", "column_count", "stored_rows", "signature",
+                           F.current_timestamp().alias("stored_at"))
              .write.mode("overwrite").parquet(f"{root}/{MANIFEST}/{uuid.uuid4().hex}"))
     finally:
         candidates.unpersist()
@@ -224,19 +228,26 @@ def _write_group(candidates: DataFrame, group, root: str) -> None:
     records = subset.select("upload_id", F.explode("records").alias("__rec"))
     typed = records.select(
         *[_typed_column(F.get(F.col("__rec"), i), types[i]).alias(f"__v{i}")
-          for i in range(len(names))], "upload_id").toDF(*names, "upload_id")
+          for i in range(len(names))], "upload_id").toDF(*names, COPY_KEY)
     if group["rows"] > 0:
         (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("upload_id").parquet(root))
+         .partitionBy(COPY_KEY).parquet(root))
     # Header-only uploads have no rows to partition by, so each gets its empty copy.
     for uid in group["empty_ids"]:
-        typed.drop("upload_id").limit(0).write.mode("overwrite").parquet(f"{root}/upload_id={uid}")
+        typed.drop(COPY_KEY).limit(0).write.mode("overwrite").parquet(f"{root}/{COPY_KEY}={uid}")
+
+
+def latest_copies(manifest: DataFrame) -> DataFrame:
+    """The manifest's latest entry for each upload: an overwritten copy is listed again."""
+    last = manifest.groupBy("upload_id").agg(
+        F.max_by(F.struct("column_count", "stored_rows", "signature"), "stored_at").alias("last"))
+    return last.select("upload_id", "last.*")
 
 
 def stored_schema_report(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
     """``upload_id, column_pos, raw_name, column_name, spark_type, stored_rows``."""
     cols = _per_column(parsed, "raw_names", "names", "types")
-    latest = manifest.groupBy("upload_id").agg(F.max("stored_rows").alias("stored_rows"))
+    latest = latest_copies(manifest).select("upload_id", "stored_rows")
     return cols.join(latest, on="upload_id", how="inner").select(
         "upload_id", "column_pos", F.col("raw_names").alias("raw_name"),
         F.col("names").alias("column_name"), F.col("types").alias("spark_type"), "stored_rows")
@@ -244,12 +255,13 @@ def stored_schema_report(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def read_stored_upload(spark: SparkSession, root: str, upload_id: int) -> DataFrame:
     """The stored copy of one upload, with its own column names and types."""
-    return spark.read.parquet(f"{root}/upload_id={upload_id}")
+    return spark.read.parquet(f"{root}/{COPY_KEY}={upload_id}")
 
 
 def write_previews(parsed: DataFrame, path: str, size: int = PREVIEW_ROWS) -> None:
-    """Stores the text preview of every upload at ``path`` (replacing it)."""
-    preview_uploads(parsed, size).write.mode("overwrite").parquet(path)
+    """Stores the text preview of every upload at ``path``; those of other uploads stay."""
+    (preview_uploads(parsed, size).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("upload_id").parquet(path))
 
 
 def ingest_and_profile(uploads: DataFrame, root: str, wide_types: bool = False,
@@ -296,14 +308,15 @@ def stale_copy_audit(uploads: DataFrame) -> DataFrame:
     first = (slim.groupBy("file_name")
              .agg(F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("first_upload_id")))
     reused = ordered.filter(F.col("uploads_before") > 0).join(first, on="file_name", how="inner")
-    bodies = uploads.select("upload_id", "body")
+    # Bodies are compared by SHA-256, so a name's first body isn't carried along with each later one.
+    bodies = uploads.select("upload_id", F.sha2("body", 256).alias("digest"))
     first_bodies = bodies.select(F.col("upload_id").alias("first_upload_id"),
-                                 F.col("body").alias("__first_body"))
+                                 F.col("digest").alias("first_digest"))
     return (reused.join(bodies, on="upload_id", how="inner")
             .join(first_bodies, on="first_upload_id", how="inner")
             .select("upload_id", "file_name", "first_upload_id",
                     F.col("uploads_before").cast("bigint"),
-                    (F.col("body") != F.col("__first_body")).alias("body_changed")))
+                    (F.col("digest") != F.col("first_digest")).alias("body_changed")))
 
 
 def profile_drift(uploads: DataFrame, wide_types: bool = False) -> DataFrame:
@@ -376,5 +389,4 @@ def ingest_csv_file(spark: SparkSession, csv_path: str, parquet_path: str, mode:
     table = normalize_columns(read_csv(spark, csv_path, **reader_options))
     write_parquet(table, parquet_path, mode=mode)
     stored = spark.read.parquet(parquet_path)
-    order = list(order_by) if order_by else list(stored.columns[:1])
-    return profile_table(stored), preview_rows(stored, preview_size, order)
+    return profile_table(stored), preview_rows(stored, preview_size, list(order_by or []))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,9 +50,9 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *clean])
 
 
-def dataset_label(path: str) -> str:
-    """A short name for an input folder, to keep state of different inputs apart."""
-    return os.path.basename(os.path.normpath(path)) or "input"
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of the job ``name``, shared with no other run."""
+    return job_dir(spark, name, uuid.uuid4().hex)
 
 
 def materialize(df):
@@ -77,21 +78,6 @@ def materialize(df):
         kept.unpersist()
 
 
-def spread_if_narrow(df):
-    """``df`` spread over the session's parallelism when it has fewer partitions.
-
-    A small file with one row group reads as one or two partitions, which
-    leaves most cores idle during CPU-heavy work per row. Inputs that already
-    have enough partitions (any large table) are returned as they are.
-    """
-    if df.isStreaming or _is_remote(df.sparkSession):
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def computed_once(df):
     """``df`` with its columns fenced off from filter pushdown.
 

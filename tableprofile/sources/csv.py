@@ -63,20 +63,19 @@ def split_fields(record: Column) -> Column:
 
 
 def parse_bodies(uploads: DataFrame, id_col: str = "upload_id", body_col: str = "body",
-                 spread: bool = True) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """``id, header array<string>, records array<array<string>>`` per CSV text.
 
     ``header`` holds the raw header fields (NULL for empty ones) and ``records``
     the raw fields of every data record, before padding or truncation. A text
     with no records gives a NULL header and no records.
 
-    Parsing is CPU work per text, so with ``spread`` an input read as fewer
-    partitions than the session's parallelism (a small file) is spread first.
+    Parsing is CPU work per text. ``partitions`` spreads the texts over that many
+    tasks first, for a small file that is read as one; by default the input's own
+    partitions are used.
     """
-    if spread:
-        from tableprofile.session import spread_if_narrow
-
-        uploads = spread_if_narrow(uploads)
+    if partitions:
+        uploads = uploads.repartition(partitions)
     from tableprofile.session import computed_once
 
     recs = split_records(F.col(body_col))

@@ -79,7 +79,7 @@ def test_scan_matches_python_csv_on_uploads(spark, sf001):
     import io
 
     files = spark.read.parquet(f"{sf001}/csv_files.parquet")
-    plain = files.filter(~F.col("body").contains("\\")).limit(8).collect()
+    plain = files.filter(~F.col("body").contains("\\")).collect()
     for row in plain:
         body = row["body"].lstrip("﻿")
         records = [r for r in csv.reader(io.StringIO(body, newline="")) if r]

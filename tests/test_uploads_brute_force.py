@@ -217,7 +217,7 @@ def test_stored_copy_profiles_like_the_ingest(spark, data_dir, tmp_path):
     manifest = {r["upload_id"]: r for r in ingest.store_uploads(parsed, root).collect()}
     profiles = ingest.profile_uploads(parsed).collect()
     meta = {r["upload_id"]: r for r in parsed.collect()}
-    chosen = sorted(uid for uid in manifest if manifest[uid]["stored_rows"] > 0)[:6]
+    chosen = sorted(uid for uid in manifest if manifest[uid]["stored_rows"] > 0)
     for uid in chosen:
         stored = ingest.read_stored_upload(spark, root, uid)
         assert stored.columns == list(meta[uid]["names"])
