@@ -5,31 +5,24 @@ Each uploaded file is one row (``upload_id``, ``file_name``, ``uploaded_at``,
 (:mod:`tableprofile.sources.csv`, :mod:`tableprofile.functions.names`), so the
 only shuffles are the ones the profile itself needs.
 
-Stored copies live under one root, one folder per upload
-(``<root>/upload-id=<id>``). Uploads that share a schema are written by one
-partitioned Parquet write, so the number of write jobs follows the number of
-distinct schemas, not of files. A manifest (``<root>/_manifest``) lists the
-copies written completely; a rerun writes only uploads not listed, replacing
-any partial copy left by a run that stopped.
+Stored copies, profiles and previews of them: the copies are written first
+(:mod:`tableprofile.plans.upload_store`), and profiles and previews are made by
+reading them back, so they always describe what is stored.
 """
 
 from __future__ import annotations
 
-import uuid
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprofile.functions.names import clean_names, unique_names
 from tableprofile.functions.types import classify_expr
 from tableprofile.plans.profile import profile_from_cells
+from tableprofile.plans.upload_store import store_uploads, stored_fields
 from tableprofile.session import materialize
 from tableprofile.sources.csv import (
     header_names, identity_text, infer_types, padded, parse_bodies, typed_value)
 
-MANIFEST = "_manifest"
-_WRITERS = 16
 PREVIEW_ROWS = 100
 
 
@@ -52,7 +45,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 def _per_column(parsed: DataFrame, *fields: str) -> DataFrame:
     """One row per (upload, column) with the chosen per-column arrays' elements."""
     zipped = F.arrays_zip(*[F.col(f).alias(f) for f in fields])
-    return (parsed.filter(F.col("header").isNotNull())
+    return (parsed.filter(F.col(fields[0]).isNotNull())
             .select("upload_id", F.posexplode(zipped).alias("column_pos", "__z"))
             .select("upload_id", F.col("column_pos").cast("int"),
                     *[F.col("__z")[f].alias(f) for f in fields]))
@@ -114,9 +107,8 @@ def _fields(parsed: DataFrame, max_records: int | None = None) -> DataFrame:
         F.col("__c")["value"].alias("value"))
 
 
-def upload_cells(parsed: DataFrame) -> DataFrame:
-    """Every stored value in cell form (see :mod:`tableprofile.operators.cells`)."""
-    fields = _fields(parsed)
+def upload_cells(fields: DataFrame) -> DataFrame:
+    """Fields in cell form (see :mod:`tableprofile.operators.cells`)."""
     v, t = F.col("value"), F.col("spark_type")
     typed = typed_value(v, t)
     key = F.lit(None).cast("string")
@@ -131,7 +123,7 @@ def profile_uploads(parsed: DataFrame, wide_types: bool = False) -> DataFrame:
     its columns with row count 0.
     """
     cols = upload_columns(parsed, wide_types)
-    prof = profile_from_cells(upload_cells(parsed), cols, ["upload_id"])
+    prof = profile_from_cells(upload_cells(_fields(parsed)), cols, ["upload_id"])
     return prof
 
 
@@ -141,7 +133,10 @@ def preview_uploads(parsed: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
     Values are the stored values' text as a cast to string gives it, NULL as
     ``""``; records keep file order.
     """
-    fields = _fields(parsed, size)
+    return _as_preview(_fields(parsed, size))
+
+
+def _as_preview(fields: DataFrame) -> DataFrame:
     text = typed_value(F.col("value"), F.col("spark_type"))["text"]
     return fields.select("upload_id", F.col("record_no").alias("row_no"), "column_pos",
                          "column_name", F.coalesce(text, F.lit("")).alias("value"))
@@ -151,140 +146,46 @@ def preview_uploads(parsed: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
 # Stored copies
 # ---------------------------------------------------------------------------
 
-def _typed_column(value: Column, spark_type: str) -> Column:
-    if spark_type == "date":
-        return F.to_date(value, "yyyy-MM-dd")
-    if spark_type == "timestamp":
-        return F.to_timestamp(value, "yyyy-MM-dd HH:mm:ss")
-    return value.cast(spark_type)
-
-
-def _signature(parsed: DataFrame) -> Column:
-    return F.to_json(F.arrays_zip(F.col("names").alias("n"), F.col("types").alias("t")))
-
+def stored_schema_report(copies: DataFrame) -> DataFrame:
+    """``upload_id, column_pos, raw_name, column_name, spark_type, stored_rows`` of stored copies."""
+    cols = _per_column(copies, "raw_names", "names", "types")
+    return cols.join(copies.select("upload_id", "stored_rows"), on="upload_id", how="inner").select(
+        "upload_id", "column_pos", F.col("raw_names").alias("raw_name"),
+        F.col("names").alias("column_name"), F.col("types").alias("spark_type"), "stored_rows")
 
-#: Partition column of the stored copies. Cleaned names hold no hyphen, so no upload has such a column.
-COPY_KEY = "upload-id"
 
+def profile_copies(copies: DataFrame, root: str, wide_types: bool = False) -> DataFrame:
+    """The profile of every stored copy, read back from the store; as :func:`profile_uploads`."""
+    return profile_from_cells(upload_cells(stored_fields(copies, root)), upload_columns(copies, wide_types),
+                              ["upload_id"])
 
-def _manifest_schema() -> str:
-    return "upload_id bigint, column_count int, stored_rows bigint, signature string, stored_at timestamp"
 
+def preview_copies(copies: DataFrame, root: str, size: int = PREVIEW_ROWS) -> DataFrame:
+    """The first records of every stored copy as text; as :func:`preview_uploads`."""
+    return _as_preview(stored_fields(copies, root, size))
 
-def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """``upload_id, column_count, stored_rows, signature`` of every complete copy."""
-    try:
-        return (spark.read.schema(_manifest_schema()).option("recursiveFileLookup", "true")
-                .parquet(f"{root}/{MANIFEST}"))
-    except Exception as exc:  # an absent manifest means an empty store
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], _manifest_schema())
-        raise
 
+def write_previews(copies: DataFrame, root: str, path: str, size: int = PREVIEW_ROWS) -> None:
+    """Stores the text preview of every given copy at ``path``; those of other uploads stay.
 
-def store_uploads(parsed: DataFrame, root: str, overwrite: bool = False) -> DataFrame:
-    """Writes the typed copy of every upload with a header; returns the manifest.
-
-    Copies already listed in the manifest are kept as they are unless ``overwrite``. Each distinct schema is one partitioned write that
-    replaces only the folders of its own uploads, so a partial folder left by a
-    stopped run is replaced and complete ones are never touched.
+    A copy without records has no preview. If it replaced a longer one, the older
+    preview stays in place, so check ``stored_rows`` before showing it.
     """
-    spark = parsed.sparkSession
-    candidates = (parsed.filter(F.col("header").isNotNull())
-                  .select("upload_id", "names", "types", "records",
-                          _signature(parsed).alias("signature"),
-                          F.size("records").cast("bigint").alias("stored_rows"),
-                          F.size("names").cast("int").alias("column_count")))
-    if not overwrite:
-        done = read_manifest(spark, root).select("upload_id")
-        candidates = candidates.join(done, on="upload_id", how="left_anti")
-    candidates = candidates.persist()
-    try:
-        # One entry per distinct schema: bounded by the variety of layouts, not by rows.
-        groups = (candidates.groupBy("signature", "names", "types")
-                  .agg(F.sum("stored_rows").alias("rows"),
-                       F.collect_list(F.when(F.col("stored_rows") == 0, F.col("upload_id")))
-                       .alias("empty_ids")).collect())
-        # Each schema is its own small write job; running them side by side keeps
-        # the cluster busy. Every job replaces only its own uploads' folders. A
-        # wave's copies are listed as complete once all of them are in place.
-        for start in range(0, len(groups), _WRITERS):
-            wave = groups[start:start + _WRITERS]
-            with ThreadPoolExecutor(max_workers=_WRITERS) as pool:
-                for done in [pool.submit(_write_group, candidates, g, root) for g in wave]:
-                    done.result()
-            listed = candidates.filter(F.col("signature").isin([g["signature"] for g in wave]))
-            (listed.select("upload_id", "column_count", "stored_rows", "signature",
-                           F.current_timestamp().alias("stored_at"))
-             .write.mode("overwrite").parquet(f"{root}/{MANIFEST}/{uuid.uuid4().hex}"))
-    finally:
-        candidates.unpersist()
-    return read_manifest(spark, root)
-
-
-def _write_group(candidates: DataFrame, group, root: str) -> None:
-    names, types = list(group["names"]), list(group["types"])
-    subset = candidates.filter(F.col("signature") == group["signature"])
-    records = subset.select("upload_id", F.explode("records").alias("__rec"))
-    typed = records.select(
-        *[_typed_column(F.get(F.col("__rec"), i), types[i]).alias(f"__v{i}")
-          for i in range(len(names))], "upload_id").toDF(*names, COPY_KEY)
-    if group["rows"] > 0:
-        (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(COPY_KEY).parquet(root))
-    # Header-only uploads have no rows to partition by, so each gets its empty copy.
-    for uid in group["empty_ids"]:
-        typed.drop(COPY_KEY).limit(0).write.mode("overwrite").parquet(f"{root}/{COPY_KEY}={uid}")
-
-
-def latest_copies(manifest: DataFrame) -> DataFrame:
-    """The manifest's latest entry for each upload: an overwritten copy is listed again."""
-    last = manifest.groupBy("upload_id").agg(
-        F.max_by(F.struct("column_count", "stored_rows", "signature"), "stored_at").alias("last"))
-    return last.select("upload_id", "last.*")
-
-
-def stored_schema_report(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """``upload_id, column_pos, raw_name, column_name, spark_type, stored_rows``."""
-    cols = _per_column(parsed, "raw_names", "names", "types")
-    latest = latest_copies(manifest).select("upload_id", "stored_rows")
-    return cols.join(latest, on="upload_id", how="inner").select(
-        "upload_id", "column_pos", F.col("raw_names").alias("raw_name"),
-        F.col("names").alias("column_name"), F.col("types").alias("spark_type"), "stored_rows")
-
-
-def read_stored_upload(spark: SparkSession, root: str, upload_id: int) -> DataFrame:
-    """The stored copy of one upload, with its own column names and types."""
-    return spark.read.parquet(f"{root}/{COPY_KEY}={upload_id}")
-
-
-def write_previews(parsed: DataFrame, path: str, size: int = PREVIEW_ROWS) -> None:
-    """Stores the text preview of every upload at ``path``; those of other uploads stay."""
-    (preview_uploads(parsed, size).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (preview_copies(copies, root, size).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("upload_id").parquet(path))
 
 
 def ingest_and_profile(uploads: DataFrame, root: str, wide_types: bool = False,
                        overwrite: bool = False) -> DataFrame:
-    """Stores every upload, writes the previews and returns the profiles.
+    """Stores every upload, writes the previews and returns the profiles of the stored copies.
 
-    Any failure raises to the caller; nothing is reported as finished unless
-    its copy and preview were written.
+    An upload that already has a complete copy keeps it unless ``overwrite``. Any
+    failure raises to the caller; nothing is reported as finished unless its copy
+    and preview were written.
     """
-    parsed = parse_uploads(uploads).persist()
-    try:
-        # Storing copies is mostly small write jobs and profiling is mostly executor
-        # work, so they run side by side; a failure in either raises here.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            stored = pool.submit(store_uploads, parsed, root, overwrite)
-            previews = pool.submit(write_previews, parsed, f"{root}/_previews")
-            # The profile is built from checkpointed tables, so the parse can be released.
-            profile = profile_uploads(parsed, wide_types)
-            stored.result()
-            previews.result()
-        return profile
-    finally:
-        parsed.unpersist()
+    copies = store_uploads(parse_uploads(uploads), root, overwrite)
+    write_previews(copies, root, f"{root}/_previews")
+    return profile_copies(copies, root, wide_types)
 
 
 # ---------------------------------------------------------------------------

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from tableprofile.jobs import streams, tables
 from tableprofile.operators.histograms import date_histogram, numeric_histogram
-from tableprofile.plans import ingest
+from tableprofile.plans import ingest, upload_store
 
 
 def _upload(spark, rows):
@@ -44,9 +44,38 @@ def test_upload_store_keeps_complete_copies_and_counts_the_latest(spark, tmp_pat
     ingest.ingest_and_profile(_upload(spark, [(1, "upload_id,b\n7,x\n8,y\n9,z\n")]), root).collect()
     ingest.ingest_and_profile(_upload(spark, [(2, "a\n1\n")]), root).collect()
     assert {r.upload_id for r in spark.read.parquet(f"{root}/_previews").collect()} == {1, 2}
-    assert [r.upload_id for r in ingest.read_stored_upload(spark, root, 1).orderBy("upload_id").collect()] == [7, 8, 9]
-    shorter = ingest.parse_uploads(_upload(spark, [(1, "other\n5\n")]))
-    ingest.store_uploads(shorter, root)
-    assert ingest.read_stored_upload(spark, root, 1).count() == 3
-    listed = ingest.latest_copies(ingest.store_uploads(shorter, root, overwrite=True))
+    read = lambda: upload_store.read_stored_upload(spark, root, 1)
+    assert [r.upload_id for r in read().orderBy("upload_id").collect()] == [7, 8, 9]
+    files = {p: p.read_bytes() for p in (tmp_path / "store").glob("upload-id=*/*")}
+    shorter = _upload(spark, [(1, "other\n5\n")])
+    # The complete copy stays, and the profile describes it, not the text that was not stored.
+    kept = ingest.ingest_and_profile(shorter, root).collect()
+    assert {(r.column_name, r.row_count) for r in kept} == {("upload_id", 3), ("b", 3)}
+    assert {p: p.read_bytes() for p in (tmp_path / "store").glob("upload-id=*/*")} == files
+    upload_store.store_uploads(ingest.parse_uploads(shorter), root, overwrite=True)
+    listed = upload_store.stored_copies(spark, root)
     assert {r.upload_id: r.stored_rows for r in listed.collect()} == {1: 1, 2: 1}
+    assert [tuple(r) for r in read().collect()] == [(5,)]
+
+
+def test_stored_copies_hold_every_type_and_ignore_what_a_stopped_run_left(spark, tmp_path):
+    root = str(tmp_path / "store")
+    left = tmp_path / "store" / "upload-id=1" / "half.parquet"
+    left.parent.mkdir(parents=True)
+    left.write_bytes(b"PAR1")
+    described = tmp_path / "store" / "_complete" / "1"
+    described.mkdir(parents=True)
+    (described / "9.json").write_text('{"upload_id": 1, "pa')
+    body = ("i,l,m,x,b,d,t,s\n1,3000000000,123456789012345678901,1e7,true,0001-01-01,2025-01-01 10:00:00,é\n"
+            "-2,4,5,NaN,FALSE,9999-12-31,2025-01-02,\n,,,-0.0,,,,z\n")
+    uploads = _upload(spark, [(1, body), (2, "only,header\n"), (3, "")])
+    parsed = ingest.parse_uploads(uploads)
+    copies = upload_store.store_uploads(parsed, root)
+    assert {r.upload_id: r.stored_rows for r in copies.collect()} == {1: 3, 2: 0}
+    stored = upload_store.read_stored_upload(spark, root, 1)
+    assert [t for _, t in stored.dtypes] == ["int", "bigint", "decimal(21,0)", "double", "boolean", "date",
+                                             parsed.filter("upload_id = 1").first().types[6], "string"]
+    assert upload_store.read_stored_upload(spark, root, 2).columns == ["only", "header"]
+    key = lambda rows: sorted(map(str, rows.collect()))
+    assert key(ingest.preview_copies(copies, root)) == key(ingest.preview_uploads(parsed))
+    assert key(ingest.profile_copies(copies, root)) == key(ingest.profile_uploads(parsed))

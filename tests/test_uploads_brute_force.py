@@ -11,7 +11,7 @@ import re
 
 import pytest
 
-from tableprofile.plans import ingest
+from tableprofile.plans import ingest, upload_store
 from tableprofile.sources.csv import parse_bodies, scan_fields
 
 
@@ -214,12 +214,12 @@ def test_stored_copy_profiles_like_the_ingest(spark, data_dir, tmp_path):
     files = spark.read.parquet(str(data_dir / "sf0.01" / "csv_files.parquet"))
     parsed = ingest.parse_uploads(files).persist()
     root = str(tmp_path / "store")
-    manifest = {r["upload_id"]: r for r in ingest.store_uploads(parsed, root).collect()}
+    manifest = {r["upload_id"]: r for r in upload_store.store_uploads(parsed, root).collect()}
     profiles = ingest.profile_uploads(parsed).collect()
     meta = {r["upload_id"]: r for r in parsed.collect()}
     chosen = sorted(uid for uid in manifest if manifest[uid]["stored_rows"] > 0)
     for uid in chosen:
-        stored = ingest.read_stored_upload(spark, root, uid)
+        stored = upload_store.read_stored_upload(spark, root, uid)
         assert stored.columns == list(meta[uid]["names"])
         assert [f.dataType.simpleString() for f in stored.schema.fields] == list(meta[uid]["types"])
         assert stored.count() == manifest[uid]["stored_rows"]
