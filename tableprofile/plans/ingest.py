@@ -188,6 +188,24 @@ def ingest_and_profile(uploads: DataFrame, root: str, wide_types: bool = False,
     return profile_copies(copies, root, wide_types)
 
 
+def check_copies(uploads: DataFrame, copies: DataFrame, root: str) -> DataFrame:
+    """The profile of every stored column, and whether it ``agrees`` with the upload's own text.
+
+    ``upload_id``, the columns of :func:`profile_copies` and ``agrees``. A column
+    that only one side has gives False; one that the store lacks keeps its name
+    and has NULL for the rest.
+    """
+    keys = ["upload_id", "column_pos"]
+    stored = profile_copies(copies, root)
+    fields = [c for c in stored.columns if c not in keys]
+    expected = profile_uploads(parse_uploads(uploads)).select(
+        *keys, F.struct(*fields).alias("expected"))
+    both = stored.select(*keys, F.struct(*fields).alias("stored")).join(expected, keys, "full_outer")
+    name = F.coalesce("stored.column_name", "expected.column_name").alias("column_name")
+    return both.select(*keys, *[name if c == "column_name" else F.col(f"stored.{c}") for c in fields],
+                       F.col("stored").eqNullSafe(F.col("expected")).alias("agrees"))
+
+
 # ---------------------------------------------------------------------------
 # Audits of re-used file names
 # ---------------------------------------------------------------------------

@@ -79,3 +79,13 @@ def test_stored_copies_hold_every_type_and_ignore_what_a_stopped_run_left(spark,
     key = lambda rows: sorted(map(str, rows.collect()))
     assert key(ingest.preview_copies(copies, root)) == key(ingest.preview_uploads(parsed))
     assert key(ingest.profile_copies(copies, root)) == key(ingest.profile_uploads(parsed))
+    pages = {(r.row_no, r.page): r.cells for r in upload_store.page_copies(copies, root, 2).collect()}
+    shown = {}
+    for r in ingest.preview_uploads(parsed).orderBy("row_no", "column_pos").collect():
+        shown.setdefault((r.row_no, (r.row_no - 1) // 2), []).append(r.value)
+    assert pages == shown
+    assert {r.agrees for r in ingest.check_copies(uploads, copies, root).collect()} == {True}
+    longer = _upload(spark, [(1, body + "7,7,7,7,true,,,y\n"), (4, "new\n1\n")])
+    checked = ingest.check_copies(longer, copies, root).collect()
+    assert {r.agrees for r in checked} == {False}
+    assert [(r.column_name, r.row_count) for r in checked if r.upload_id == 4] == [("new", None)]
