@@ -58,20 +58,17 @@ def readings_summary_stream(spark: SparkSession, folder: str, state: str | None
     return summarize(freq, stream_columns(spark, schema)).select(*SUMMARY_COLUMNS)
 
 
-def _with_rows(freq: DataFrame) -> tuple[DataFrame, DataFrame]:
-    totals = freq.groupBy("column_pos").agg(F.sum("n").alias("rows"))
-    return join_on(freq, totals, ["column_pos"], how="inner"), totals
-
-
 def status_value_counts_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Value counts of the readings status word, kept current as the log streams in."""
-    freq, _ = _with_rows(_frequencies(spark, folder, state, ["status"]))
-    return value_count_buckets(freq, bounded=False).select("bucket_pos", "label", "is_null", "n", "pct")
+    freq = _frequencies(spark, folder, state, ["status"])
+    totals = freq.groupBy("column_pos").agg(F.sum("n").alias("rows"))
+    return value_count_buckets(join_on(freq, totals, ["column_pos"]), bounded=False).select("bucket_pos", "label", "is_null", "n", "pct")
 
 
 def device_top_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Top three devices plus Other, kept current as the log streams in."""
-    freq, totals = _with_rows(_frequencies(spark, folder, state, ["device"]))
+    freq = _frequencies(spark, folder, state, ["device"])
+    totals = freq.groupBy("column_pos").agg(F.sum("n").alias("rows"))
     return top_with_other_buckets(freq, totals).select(
         "bucket_pos", "label", "is_null", "is_other", "n", "pct")
 

@@ -31,6 +31,16 @@ from tableprofile.functions.types import DATE, classify, type_name
 CELL_FIELDS = ("text", "key", "num", "day")
 
 
+def group_keys(group_cols: Sequence[str]) -> list[str]:
+    """Working names of the group columns, which can't clash with the fields of a cell."""
+    return [f"__group{i}" for i in range(len(group_cols))]
+
+
+def named_groups(group_cols: Sequence[str]) -> list[Column]:
+    """The group columns under their own names again."""
+    return [F.col(k).alias(g) for k, g in zip(group_keys(group_cols), group_cols)]
+
+
 def column_infos(schema: T.StructType, columns: Sequence[str] | None = None,
                  wide_types: bool = False) -> list[tuple[int, T.StructField]]:
     """(position, field) pairs for the chosen columns, in schema order."""
@@ -79,7 +89,7 @@ def to_cells(df: DataFrame, columns: Sequence[str] | None = None, wide_types: bo
              group_cols: Sequence[str] = ()) -> DataFrame:
     """The table as one row per (row, column): ``group..., column_pos, text, key, num, day``.
 
-    Columns are addressed by position, so names with dots, backticks or repeats
+    Group columns come under the names of :func:`group_keys`. Columns are addressed by position, so names with dots, backticks or repeats
     are safe, and none of our working names can clash with a user column.
     """
     schema = df.schema
@@ -96,7 +106,7 @@ def to_cells(df: DataFrame, columns: Sequence[str] | None = None, wide_types: bo
     cells = [_cell(F.col(safe[i]), f.dataType, i, wide_types) for i, f in picked]
     if not cells:
         raise ValueError("no columns to profile")
-    groups = [F.col(safe[i]).alias(g) for i, g in zip(group_idx, group_cols)]
+    groups = [F.col(safe[i]).alias(k) for i, k in zip(group_idx, group_keys(group_cols))]
     return (renamed
             .select(*groups, F.inline(F.array(*cells))))
 

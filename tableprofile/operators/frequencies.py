@@ -1,8 +1,8 @@
 """Value counts, top values with an Other bucket, and their percentages.
 
 These builders work on a frequency frame: ``group..., column_pos, text, key,
-num, day, n`` (see :mod:`tableprofile.operators.cells`) plus a ``rows`` column
-holding the row count that percentages are taken of.
+num, day, n`` (see :mod:`tableprofile.operators.cells`). Percentages are taken
+of ``rows``, the row count of the group.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprofile.functions.text import is_blank, share_pct
-from tableprofile.operators.joins import join_on
+from tableprofile.operators.cells import frequency_table, group_keys, named_groups, to_cells
+from tableprofile.operators.joins import join_on, join_spread
 from tableprofile.operators.ordinal import ordinal_within
+from tableprofile.session import cached, materialize
 
 BUCKET_COLUMNS = ("bucket_pos", "label", "is_null", "is_other", "n", "pct")
 OTHER_LABEL = "Other"
@@ -77,7 +79,8 @@ def top_with_other_buckets(freq: DataFrame, totals: DataFrame, group_cols: Seque
     value spelled ``Other`` stays its own bucket; ``is_other`` tells them apart.
     """
     keys = [*group_cols, "column_pos"]
-    top = ranked_values(freq, group_cols, k)
+    # Ranked first, so only k rows of each group meet their total.
+    top = join_on(ranked_values(freq.drop("rows"), group_cols, k), totals, keys)
     top_buckets = _bucket(top.withColumn("bucket_pos", F.col("rank") - 1), keys)
     taken = top.groupBy(*keys).agg(F.sum("n").alias("__taken"), F.count(F.lit(1)).alias("__k"))
     other = (join_on(totals, taken, keys, how="left")
@@ -96,18 +99,12 @@ def top_with_other_buckets(freq: DataFrame, totals: DataFrame, group_cols: Seque
 # ---------------------------------------------------------------------------
 
 def _column_freq(df: DataFrame, column: str, group_cols: Sequence[str]) -> DataFrame:
-    """The column's frequency table, computed once: every bucket builder reads it."""
-    from tableprofile.operators.cells import frequency_table, to_cells
-    from tableprofile.session import materialize
+    keys = group_keys(group_cols)
+    return frequency_table(to_cells(df, [column], group_cols=group_cols), keys)
 
-    cells = to_cells(df, [column], group_cols=group_cols)
-    return materialize(frequency_table(cells, group_cols))
 
-
-def _with_rows(freq: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    keys = [*group_cols, "column_pos"]
-    totals = freq.groupBy(*keys).agg(F.sum("n").alias("rows"))
-    return join_on(freq, totals, keys, how="inner", broadcast_right=not group_cols), totals
+def _totals(freq: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    return freq.groupBy(*group_keys(group_cols), "column_pos").agg(F.sum("n").alias("rows"))
 
 
 def value_counts(df: DataFrame, column: str, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -116,9 +113,15 @@ def value_counts(df: DataFrame, column: str, group_cols: Sequence[str] = ()) ->
     NULL first, then by typed value; ``pct`` of all rows (of the group). Any
     number of distinct values: positions come from a range-partitioned ordinal.
     """
-    freq, _ = _with_rows(_column_freq(df, column, group_cols), group_cols)
-    buckets = value_count_buckets(freq, group_cols, bounded=False)
-    return buckets.select(*group_cols, "bucket_pos", "label", "is_null", "n", "pct")
+    keys = group_keys(group_cols)
+    freq = materialize(_column_freq(df, column, group_cols))
+    totals = _totals(freq, group_cols)
+    if keys:
+        freq = join_spread(freq, totals, [*keys, "column_pos"])
+    else:
+        freq = join_on(freq, totals, ["column_pos"], broadcast_right=True)
+    buckets = value_count_buckets(freq, keys, bounded=False)
+    return buckets.select(*named_groups(group_cols), "bucket_pos", "label", "is_null", "n", "pct")
 
 
 def top_with_other(df: DataFrame, column: str, k: int = 3, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -126,13 +129,13 @@ def top_with_other(df: DataFrame, column: str, k: int = 3, group_cols: Sequence[
 
     ``pct`` is of all rows (of the group); the counts add up to the row count.
     """
-    freq, totals = _with_rows(_column_freq(df, column, group_cols), group_cols)
-    buckets = top_with_other_buckets(freq, totals, group_cols, k)
-    return buckets.select(*group_cols, "bucket_pos", "label", "is_null", "is_other", "n", "pct")
+    with cached(_column_freq(df, column, group_cols)) as freq:
+        buckets = materialize(top_with_other_buckets(freq, _totals(freq, group_cols), group_keys(group_cols), k))
+    return buckets.select(*named_groups(group_cols), "bucket_pos", "label", "is_null", "is_other", "n", "pct")
 
 
 def top_k_values(df: DataFrame, column: str, k: int = 3, group_cols: Sequence[str] = ()) -> DataFrame:
     """``group..., rank, value, n``: the ``k`` most frequent non-blank values, most frequent first."""
-    ranked = ranked_values(_column_freq(df, column, group_cols), group_cols, k)
-    return ranked.select(*group_cols, F.col("rank").cast("int"), F.col("text").alias("value"),
+    ranked = ranked_values(_column_freq(df, column, group_cols), group_keys(group_cols), k)
+    return ranked.select(*named_groups(group_cols), F.col("rank").cast("int"), F.col("text").alias("value"),
                          F.col("n").cast("bigint"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tableprofile.functions.text import (
     ceil_double, finite_or_null, floor_double, is_finite, one_decimal, share_pct)
-from tableprofile.operators.joins import join_on
+from tableprofile.operators.joins import join_on, join_spread
 from tableprofile.session import materialize
 
 NUMERIC_BINS = 10
@@ -62,6 +62,18 @@ def numeric_bucket_frame(bounds: DataFrame, keys: Sequence[str], bins: int = NUM
             .withColumn("label", one_decimal(F.col("edge"))))
 
 
+def _with_bounds(values: DataFrame, bounds: DataFrame, keys: Sequence[str], value_col: str,
+                 weight: Column) -> DataFrame:
+    """Values with their weight ``__n`` and the bounds of their group.
+
+    A group's equal values are counted together before they meet the bounds, and
+    the distinct ones are spread over tasks, so no group is gathered in one.
+    """
+    if not keys:
+        return values.withColumn("__n", weight).crossJoin(F.broadcast(bounds))
+    return join_spread(values.groupBy(*keys, value_col).agg(F.sum(weight).alias("__n")), bounds, keys)
+
+
 def numeric_counts(values: DataFrame, bounds: DataFrame, keys: Sequence[str], value_col: str,
                    weight: Column, bins: int = NUMERIC_BINS) -> DataFrame:
     """``keys..., bucket_pos, label, n`` for every bin, empty ones with n = 0.
@@ -70,14 +82,10 @@ def numeric_counts(values: DataFrame, bounds: DataFrame, keys: Sequence[str], va
     value have no bounds row and so give no bins.
     """
     b = bounds.select(*keys, "lo", "w")
-    if not keys:
-        joined = values.crossJoin(F.broadcast(b))
-    else:
-        joined = join_on(values, b, keys, how="inner")
-    counted = (joined
+    counted = (_with_bounds(values, b, keys, value_col, weight)
                .withColumn("bucket_pos", numeric_bin(F.col(value_col), F.col("lo"), F.col("w"), bins))
                .filter(F.col("bucket_pos").isNotNull())
-               .groupBy(*keys, "bucket_pos").agg(F.sum(weight).alias("n")))
+               .groupBy(*keys, "bucket_pos").agg(F.sum("__n").alias("n")))
     frame = numeric_bucket_frame(b, keys, bins)
     return (join_on(frame, counted, [*keys, "bucket_pos"], how="left")
             .select(*keys, F.col("bucket_pos").cast("int").alias("bucket_pos"), "label",
@@ -111,13 +119,9 @@ def date_counts(values: DataFrame, bounds: DataFrame, keys: Sequence[str], day_c
                 weight: Column) -> DataFrame:
     """``keys..., bucket_pos, label, n`` for every date bin, empty ones with n = 0."""
     b = bounds.select(*keys, "mn", "w", "last")
-    if not keys:
-        joined = values.crossJoin(F.broadcast(b))
-    else:
-        joined = join_on(values, b, keys, how="inner")
-    counted = (joined.filter(F.col(day_col).isNotNull())
+    counted = (_with_bounds(values.filter(F.col(day_col).isNotNull()), b, keys, day_col, weight)
                .withColumn("bucket_pos", date_bin(F.col(day_col), F.col("mn"), F.col("w")))
-               .groupBy(*keys, "bucket_pos").agg(F.sum(weight).alias("n")))
+               .groupBy(*keys, "bucket_pos").agg(F.sum("__n").alias("n")))
     frame = date_bucket_frame(b, keys)
     return (join_on(frame, counted, [*keys, "bucket_pos"], how="left")
             .select(*keys, F.col("bucket_pos").cast("int").alias("bucket_pos"), "label",

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tableprofile.functions.text import (
     as_text_or_empty, col_ref, finite_or_null, is_blank, merge_signed_zero, share_pct)
 from tableprofile.functions.types import is_numeric
+from tableprofile.operators.joins import join_spread
 
 
 def row_count(df: DataFrame, table_name: str) -> DataFrame:
@@ -104,7 +105,8 @@ def exact_duplicate_rows(df: DataFrame, report: Sequence[str]) -> DataFrame:
     base = df.select(*[c.alias(n) for c, n in zip(norm, safe_names)])
     fp = base.withColumn("__fp", F.xxhash64(*[F.col(n) for n in safe_names]))
     repeated = fp.groupBy("__fp").agg(F.count(F.lit(1)).alias("__cnt")).filter(F.col("__cnt") > 1)
-    candidates = fp.join(repeated.select("__fp"), on="__fp", how="left_semi")
+    # Copies of one row share a fingerprint; their input partitions keep them apart here.
+    candidates = join_spread(fp, repeated.select("__fp"), ["__fp"], salt=F.spark_partition_id())
     copies = (candidates.groupBy(*safe_names).agg(F.count(F.lit(1)).alias("copies"))
               .filter(F.col("copies") > 1))
     index = {f.name: i for i, f in enumerate(df.schema.fields)}

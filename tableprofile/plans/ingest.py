@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tableprofile.functions.names import clean_names, unique_names
 from tableprofile.functions.types import classify_expr
+from tableprofile.operators.joins import join_spread
 from tableprofile.plans.profile import profile_from_cells
 from tableprofile.plans.upload_store import store_uploads, stored_fields
 from tableprofile.session import materialize
@@ -215,24 +216,17 @@ def stale_copy_audit(uploads: DataFrame) -> DataFrame:
 
     One row per upload whose file name (byte for byte) an earlier upload used,
     where a copy stored by file name would show stale data. Uploads are ordered
-    by ``uploaded_at``, ties by ``upload_id``. Positions within a name come from
-    a range-partitioned ordinal, so a name used by a large share of uploads is
-    never gathered in one task; the first upload's body is joined by id.
+    by ``uploaded_at``, ties by ``upload_id``. A name used by a large share of
+    uploads is never gathered in one task, and bodies are compared by SHA-256.
     """
     from tableprofile.operators.ordinal import ordinal_within
 
-    slim = uploads.select("upload_id", "file_name", "uploaded_at")
+    slim = uploads.select("upload_id", "file_name", "uploaded_at", F.sha2("body", 256).alias("digest"))
     ordered = ordinal_within(slim, ["file_name"], [F.col("uploaded_at").asc(), F.col("upload_id").asc()],
                              name="uploads_before")
-    first = (slim.groupBy("file_name")
-             .agg(F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("first_upload_id")))
-    reused = ordered.filter(F.col("uploads_before") > 0).join(first, on="file_name", how="inner")
-    # Bodies are compared by SHA-256, so a name's first body isn't carried along with each later one.
-    bodies = uploads.select("upload_id", F.sha2("body", 256).alias("digest"))
-    first_bodies = bodies.select(F.col("upload_id").alias("first_upload_id"),
-                                 F.col("digest").alias("first_digest"))
-    return (reused.join(bodies, on="upload_id", how="inner")
-            .join(first_bodies, on="first_upload_id", how="inner")
+    first = ordered.filter(F.col("uploads_before") == 0).select(
+        "file_name", F.col("upload_id").alias("first_upload_id"), F.col("digest").alias("first_digest"))
+    return (join_spread(ordered.filter(F.col("uploads_before") > 0), first, ["file_name"])
             .select("upload_id", "file_name", "first_upload_id",
                     F.col("uploads_before").cast("bigint"),
                     (F.col("digest") != F.col("first_digest")).alias("body_changed")))

@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 
 from tableprofile.functions.text import finite_or_null, is_blank, one_decimal, share_pct
 from tableprofile.functions.types import DATE, NUMBER
-from tableprofile.operators.cells import columns_frame, frequency_table, to_cells
+from tableprofile.operators.cells import columns_frame, frequency_table, group_keys, named_groups, to_cells
 from tableprofile.operators.frequencies import OTHER_LABEL, value_order
 from tableprofile.operators.histograms import (
     NUMERIC_BINS, date_bin, date_bin_start, date_bounds, numeric_bin, numeric_bounds, numeric_edge)
-from tableprofile.operators.joins import join_on
-from tableprofile.session import materialize
+from tableprofile.operators.joins import join_on, join_spread
+from tableprofile.session import cached, materialize
 
 ALL_UNIQUE = "ALL_UNIQUE"
 ALL_SAME = "ALL_SAME"
@@ -117,7 +117,6 @@ def distribute(freq: DataFrame, summary: DataFrame, group_cols: Sequence[str] =
     for the Other bucket.
     """
     keys = [*group_cols, "column_pos"]
-    bounded = not group_cols
     lo, hi, nw = numeric_bounds(F.col("fmin"), F.col("fmax"))
     mn, dw, last = date_bounds(F.col("dmin"), F.col("dmax"))
     routes = summary.select(
@@ -128,7 +127,10 @@ def distribute(freq: DataFrame, summary: DataFrame, group_cols: Sequence[str] =
         F.when(F.col("__route") == _DATES, dw).alias("dw"),
         F.when(F.col("__route") == _DATES, last).when(F.col("__route") == _NUMERIC, F.lit(NUMERIC_BINS))
         .alias("last")).filter(F.col("__route").isNotNull())
-    routed = join_on(freq, routes, keys, how="inner", broadcast_right=bounded)
+    if group_cols:
+        routed = join_spread(freq, routes, keys)
+    else:
+        routed = join_on(freq, routes, keys, how="inner", broadcast_right=True)
 
     # --- value counts and histograms: one aggregation, one numbering window ---
     route = F.col("__route")
@@ -186,9 +188,22 @@ def distribute(freq: DataFrame, summary: DataFrame, group_cols: Sequence[str] =
 def column_summary(df: DataFrame, columns: Sequence[str] | None = None, wide_types: bool = False,
                    group_cols: Sequence[str] = ()) -> DataFrame:
     """``group..., column_pos, column_name, spark_type, data_type, graph_type, distinct_count, row_count``."""
-    freq = frequency_table(to_cells(df, columns, wide_types, group_cols), group_cols)
+    keys = group_keys(group_cols)
+    freq = frequency_table(to_cells(df, columns, wide_types, group_cols), keys)
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
-    return summarize(freq, cols, group_cols).select(*group_cols, *SUMMARY_COLUMNS)
+    return summarize(freq, cols, keys).select(*named_groups(group_cols), *SUMMARY_COLUMNS)
+
+
+def _described(cells: DataFrame, columns: DataFrame, group_cols: Sequence[str],
+               k: int) -> tuple[DataFrame, DataFrame]:
+    """The summary and the distribution of a table in cell form.
+
+    Both are stored, at most a few dozen rows per column and group. The
+    frequency table, which can be as large as the input, is only cached meanwhile.
+    """
+    with cached(frequency_table(cells, group_cols)) as freq:
+        summary = materialize(summarize(freq, columns, group_cols))
+        return summary, materialize(distribute(freq, summary, group_cols, k))
 
 
 def _with_names(dist: DataFrame, summary: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -201,11 +216,10 @@ def column_distribution(df: DataFrame, columns: Sequence[str] | None = None,
                         wide_types: bool = False, group_cols: Sequence[str] = (),
                         k: int = 3) -> DataFrame:
     """``group..., column_pos, column_name, bucket_pos, label, is_null, is_other, n, pct``."""
-    freq = materialize(frequency_table(to_cells(df, columns, wide_types, group_cols), group_cols))
+    keys = group_keys(group_cols)
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
-    summary = materialize(summarize(freq, cols, group_cols))
-    dist = distribute(freq, summary, group_cols, k)
-    return _with_names(dist, summary, group_cols).select(*group_cols, *DISTRIBUTION_COLUMNS)
+    summary, dist = _described(to_cells(df, columns, wide_types, group_cols), cols, keys, k)
+    return _with_names(dist, summary, keys).select(*named_groups(group_cols), *DISTRIBUTION_COLUMNS)
 
 
 def assemble_profile(summary: DataFrame, dist: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -234,13 +248,11 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, wide_type
     """``group..., column summary fields, graph_data``: the full profile of each column.
 
     The frequency table feeds the summary and every kind of distribution, so it
-    is computed once and kept in the checkpoint folder.
+    is computed once.
     """
-    freq = materialize(frequency_table(to_cells(df, columns, wide_types, group_cols), group_cols))
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
-    summary = materialize(summarize(freq, cols, group_cols))
-    dist = distribute(freq, summary, group_cols, k)
-    return assemble_profile(summary, dist, group_cols)
+    profile = profile_from_cells(to_cells(df, columns, wide_types, group_cols), cols, group_keys(group_cols), k)
+    return profile.select(*named_groups(group_cols), *SUMMARY_COLUMNS, "graph_data")
 
 
 def profile_from_cells(cells: DataFrame, columns: DataFrame, group_cols: Sequence[str],
@@ -250,9 +262,7 @@ def profile_from_cells(cells: DataFrame, columns: DataFrame, group_cols: Sequenc
     Used for many small tables at once, such as every uploaded file, where
     ``columns`` lists each group's own columns.
     """
-    freq = materialize(frequency_table(cells, group_cols))
-    summary = materialize(summarize(freq, columns, group_cols))
-    dist = distribute(freq, summary, group_cols, k)
+    summary, dist = _described(cells, columns, group_cols, k)
     return assemble_profile(summary, dist, group_cols)
 
 
@@ -278,13 +288,13 @@ def constant_and_unique(df: DataFrame, columns: Sequence[str] | None = None,
     NULL, told apart by ``is_null``) and the row count; an all-unique column
     reports NULL label and ``is_null`` and its distinct count.
     """
-    freq = materialize(frequency_table(to_cells(df, columns, wide_types)))
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
-    summary = summarize(freq, cols).filter(F.col("graph_type").isin(ALL_SAME, ALL_UNIQUE))
-    same = summary.filter(F.col("graph_type") == ALL_SAME).select("column_pos")
-    values = join_on(freq, same, ["column_pos"], how="inner", broadcast_right=True).select(
-        "column_pos", F.coalesce(F.col("text"), F.lit("")).alias("label"),
-        F.col("text").isNull().alias("is_null"))
+    with cached(frequency_table(to_cells(df, columns, wide_types))) as freq:
+        summary = materialize(summarize(freq, cols).filter(F.col("graph_type").isin(ALL_SAME, ALL_UNIQUE)))
+        same = summary.filter(F.col("graph_type") == ALL_SAME).select("column_pos")
+        values = materialize(join_on(freq, same, ["column_pos"], how="inner", broadcast_right=True).select(
+            "column_pos", F.coalesce(F.col("text"), F.lit("")).alias("label"),
+            F.col("text").isNull().alias("is_null")))
     out = join_on(summary, values, ["column_pos"], how="left", broadcast_right=True)
     return out.select(
         "column_pos", "column_name", "graph_type",

@@ -11,6 +11,7 @@ import os
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -78,6 +79,21 @@ def materialize(df):
         kept.unpersist()
 
 
+@contextmanager
+def cached(df):
+    """``df`` kept on the executors while several small results are computed from it.
+
+    Nothing is written to shared storage; a lost executor's part is computed again.
+    """
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def computed_once(df):
     """``df`` with its columns fenced off from filter pushdown.
 
