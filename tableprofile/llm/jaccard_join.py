@@ -190,10 +190,10 @@ def _links(rows: list[list]) -> pa.RecordBatch:
                                       ["a", "b", "to_a", "to_b", "links"])
 
 
-def _clusters(links: DataFrame) -> DataFrame:
-    """``a, b, cluster`` for all linked sets."""
+def _joined(links: DataFrame) -> DataFrame:
+    """``a, b, root`` for all linked sets; the root is the name of a set."""
     joined = components(links.select(F.struct("a", "b").alias("a"), F.struct(F.col("to_a").alias("a"), F.col("to_b").alias("b")).alias("b")))
-    return joined.select("node.a", "node.b", F.xxhash64("root").alias("cluster"))
+    return joined.select("node.a", "node.b", "root")
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5, tolerance: float = 1e-6,
@@ -211,6 +211,17 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5
     A link is missed only if no band agrees (3 in a million at 0.8, fewer above)
     or the posterior falls below ``tolerance``.
     """
+    return _classified(documents, threshold, words, tolerance, slice_size, text, doc_id).select(
+        "doc.*", "class_id", "copy_id", "n_links")
+
+
+def _classified(documents: DataFrame, threshold: float, words: int = 5, tolerance: float = 1e-6,
+                slice_size: int = 500, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The columns of :func:`near_duplicates`, with the other ones in ``doc``, and ``class``.
+
+    ``class`` names the class by one of its sets, so it tells classes apart even
+    where ids are null or used more than once.
+    """
     others = [c for c in documents.columns if c not in (text, "class_id", "copy_id", "n_links")]
     rows = documents.select(F.struct(*[documents[c] for c in others]).alias("doc"),
                             text_of(documents, text).cast("binary").alias("data"))
@@ -247,7 +258,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5
 
     found = _linked(_dealt(met.join(known.select("a", "b", "texts", "signature"), ["a", "b"]), "bucket", slice_size),
                     "bucket", "signature", likely)
-    members = stored(_clusters(found), "members").join(sets.select("a", "b", "id", "texts"), ["a", "b"])
+    members = stored(_joined(found).select("a", "b", F.xxhash64("root").alias("cluster")), "members").join(sets.select("a", "b", "id", "texts"), ["a", "b"])
 
     texts = documents.select(documents[doc_id].alias("id"), text_of(documents, text).cast("binary").alias("data"))
 
@@ -271,13 +282,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5
     links = stored(_linked(_dealt(stored(full, "grams"), "cluster", slice_size), "cluster", "grams", alike), "links")
     counts = links.groupBy("a", "b").agg(F.sum("links").alias("links"))
     classes = sets.select("a", "b", "id", F.when(F.col("signature").isNull(), 0).otherwise(F.col("texts") - 1).alias("own")).join(
-        counts, ["a", "b"], "left").join(_clusters(links), ["a", "b"], "left")
+        counts, ["a", "b"], "left").join(_joined(links), ["a", "b"], "left")
     classes = stored(classes, "classes")
-    lowest = classes.filter("cluster is not null").groupBy("cluster").agg(F.min("id").alias("lowest"))
-    classes = classes.join(lowest, "cluster", "left").select(
-        "a", "b", F.coalesce("lowest", "id").alias("class_id"), F.col("id").alias("copy_id"),
+    lowest = classes.filter("root is not null").groupBy("root").agg(F.min("id").alias("lowest"))
+    classes = classes.join(lowest, "root", "left").select(
+        "a", "b", F.coalesce("root", F.struct("a", "b")).alias("class"), F.coalesce("lowest", "id").alias("class_id"), F.col("id").alias("copy_id"),
         (F.col("own") + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return marks.select("doc", "a", "b").join(classes, ["a", "b"]).select("doc.*", "class_id", "copy_id", "n_links")
+    return marks.select("doc", "a", "b").join(classes, ["a", "b"]).drop("a", "b")
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, text: str = "text",
@@ -288,9 +299,10 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, text: str
     text stays; rows that repeat it in id and text stay with it.
     """
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("print"))
-    found = near_duplicates(documents.select(doc_id, text, key.alias("key")), threshold, text=text, doc_id=doc_id)
+    found = _classified(documents.select(doc_id, text, key.alias("key")), threshold, text=text, doc_id=doc_id)
+    found = found.select("doc.key", "class")
     # Only the ids of documents that go are joined with the texts.
-    first = found.groupBy("class_id").agg(F.min("key").alias("first"))
-    gone = found.join(first, found["class_id"].eqNullSafe(first["class_id"])).filter("key != first").select("key").distinct()
+    first = found.groupBy("class").agg(F.min("key").alias("first"))
+    gone = found.join(first, "class").filter("key != first").select("key").distinct()
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("doc"), key.alias("key"))
     return rows.join(stored(gone, "gone"), "key", "left_anti").select("doc.*")

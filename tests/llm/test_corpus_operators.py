@@ -103,6 +103,15 @@ def test_near_duplicates(documents):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_unlike_texts_with_null_or_equal_ids_all_stay(spark):
+    near = _prose(100, 30)
+    rows = [(None, _prose(40, 31)), (None, _prose(40, 32)), (None, _prose(40, 33)), (5, _prose(40, 34)),
+            (5, _prose(40, 35)), (None, f"{near} one"), (None, f"{near} two"), (5, f"{near} three")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} >= set(rows[:5])
+    assert len(kept) == 6
+
+
 def test_large_groups_of_near_copies_lose_no_link(spark):
     words = _prose(100, 11).split()
     rows = [(i, " ".join([*words, f"end{i}"])) for i in range(60)]
