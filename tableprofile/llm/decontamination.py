@@ -4,6 +4,9 @@ By the q-gram lemma, a copy of an item of n bytes with at most k edits shares
 at least ``n + 1 - q * (k + 1)`` of its q-grams, and they lie within k diagonals
 of each other. Shared q-grams are counted in overlapping diagonal bands; only
 bands that reach the bound are aligned, inside the band.
+
+Short items share too few q-grams for that and would turn up by chance with a
+few edits. They are looked up word by word and must stand unchanged.
 """
 
 from __future__ import annotations
@@ -94,6 +97,30 @@ class ItemIndex:
                 yield i, b * width, (b + 2) * width - 1
 
 
+class PhraseIndex:
+    """Short benchmark items, by their first word."""
+
+    def __init__(self, items: Sequence[tuple[int, bytes]]):
+        self.ids: dict[bytes, list[int]] = {}
+        sizes: dict[bytes, set[int]] = {}
+        for i, text in items:
+            self.ids.setdefault(text, []).append(i)
+            sizes.setdefault(text.split(b" ", 1)[0], set()).add(len(text))
+        self.sizes = {word: sorted(s) for word, s in sizes.items()}
+
+    def matches(self, text: bytes) -> list[tuple[int, int, int]]:
+        """Items whose words stand in a plain text, as (item id, 0 edits, byte at which the first copy ends)."""
+        found: dict[bytes, int] = {}
+        begin = 0
+        for word in text.split(b" "):
+            for size in self.sizes.get(word, ()):
+                end = begin + size
+                if text[end:end + 1] in (b"", b" ") and (piece := text[begin:end]) in self.ids:
+                    found.setdefault(piece, end)
+            begin += len(word) + 1
+        return [(i, 0, end) for piece, end in found.items() for i in self.ids[piece]]
+
+
 def aligned(item: bytes, text: bytes, low: int, high: int, most: int) -> tuple[int, int]:
     """Least edits between ``item`` and any piece of ``text`` on diagonals near ``[low, high]``, and its end.
 
@@ -127,7 +154,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared in lower case
     and without signs (see :func:`plain`); an item counts as found where at most
     ``edit_rate`` of its bytes are changed, added or missing. Items with fewer
-    than ``least_bytes`` are left out, since short phrases occur by chance. Items
+    than ``least_bytes`` count only where all their words stand unchanged, from
+    one word border to another; items without words are in no document. Items
     are sent to the tasks in blocks of about ``block_bytes``, one pass over the
     documents for each, so a benchmark of any size works. Null texts hold
     nothing.
@@ -142,18 +170,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.
     for block in range(blocks):
         some = items.filter(F.pmod(F.xxhash64("item_id", "data"), F.lit(blocks)) == block) if blocks > 1 else items
         known = [(r.item_id, plain(bytes(r.data))) for r in some.collect()]
-        known = [x for x in known if len(x[1]) >= max(least_bytes, 2 * Q)]
-        if known:
-            rows = rows.mapInArrow(_search(ItemIndex(known, edit_rate)), rows.schema)
+        long = [x for x in known if len(x[1]) >= max(least_bytes, 2 * Q)]
+        short = [x for x in known if 0 < len(x[1]) < max(least_bytes, 2 * Q)]
+        indexes = ([ItemIndex(long, edit_rate)] if long else []) + ([PhraseIndex(short)] if short else [])
+        if indexes:
+            rows = rows.mapInArrow(_search(indexes), rows.schema)
     return rows.select(*[F.col("doc").getField(c).alias(c) for c in others], "leaks")
 
 
-def _search(index: ItemIndex):
+def _search(indexes: Sequence[ItemIndex | PhraseIndex]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaks = []
             for data, before in zip(batch.column("data"), batch.column("leaks").to_pylist(), strict=True):
-                found = index.matches(plain(data.as_py()))
+                folded = plain(data.as_py())
+                found = [match for index in indexes for match in index.matches(folded)]
                 leaks.append(before + [{"item_id": i, "edits": k, "end": e} for i, k, e in found])
             yield batch.set_column(2, batch.schema.field("leaks"), pa.array(leaks, batch.schema.field("leaks").type))
 

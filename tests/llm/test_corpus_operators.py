@@ -132,6 +132,16 @@ def test_benchmark_leaks(spark, documents):
     assert {r.doc_id for r in blocks.filter(F.size("leaks") > 0).collect()} == {100, 101}
 
 
+def test_short_benchmark_items_are_found_between_word_borders(spark):
+    known = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "7 x 8"), (3, "?!"), (4, _prose(30, 20))],
+                                  "item_id long, text string")
+    rows = [(1, "Q: who wrote Emma"), (2, "who wrote emmas"), (3, "is 7 x 8 56? 7 x 8"), (4, "17 x 8"), (5, "?!"),
+            (6, f"7 x 8 {_prose(30, 20)}"), (7, None)]
+    got = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert {r.doc_id: sorted((x.item_id, x.edits, x.end) for x in r.leaks) for r in got if r.leaks} == {
+        1: [(1, 0, 16)], 3: [(2, 0, 8)], 6: [(2, 0, 5), (4, 0, 6 + len(_prose(30, 20)))]}
+
+
 def test_mixture_gives_shortages_to_siblings_first(spark):
     rows = [(i, "w " * 10, s) for i, s in enumerate(["a1"] * 2 + ["a2"] * 50 + ["b1"] * 100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
