@@ -1,7 +1,7 @@
 """A quality score for web text, learnt from trusted positives and unlabelled text.
 
-Trusted good documents are positives; everything else is unlabelled, a mixture
-of good and bad in which the share of good ones (the class prior) is estimated.
+Trusted good documents are positives; the unlabelled text is drawn from all
+documents, whether they have a label or not, and so is a mixture of good and bad in which the share of good ones (the class prior) is estimated.
 The model minimises the non-negative unbiased risk of positive-unlabelled
 learning: the risk of calling unlabelled text bad, less the part that good text
 contributes to it, is never allowed below zero.
@@ -103,11 +103,12 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidd
 
 def train_quality(documents: DataFrame, labels: DataFrame, usable: Column, sample: int = 6_000,
                   text: str = "text", doc_id: str = "doc_id", seed: int = 0) -> QualityModel:
-    """Fits the model on at most ``sample`` trusted positives and ``sample`` unlabelled documents.
+    """Fits the model on at most ``sample`` trusted positives and ``sample`` documents taken as unlabelled.
 
     ``labels`` has ``doc_id`` and ``quality``; ``usable`` says, from ``doc_id``,
-    which documents may be learnt from. Both samples are the rows smallest by a
-    seeded hash of the id. The class prior is the share of positives among the
+    which documents may be learnt from. The unlabelled sample comes from all of
+    these, labelled ones included, so a document can be in both. Both samples are
+    the rows smallest by a seeded hash of the id. The class prior is the share of positives among the
     usable labels. Without positives every text gets the prior.
     """
     known = labels.filter("quality is not null").select(F.col("doc_id").alias("id"), "quality")
@@ -117,7 +118,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, usable: Column, sampl
     prior = min(0.99, max(0.01, 0.5 if share is None else share))
     order = F.xxhash64("id", F.lit(seed))
     trusted = known.filter("quality = 1").select("id").orderBy(order).limit(sample)
-    rest = ids.join(known, "id", "left_anti").orderBy(order).limit(sample)
+    rest = ids.orderBy(order).limit(sample)
     chosen = trusted.withColumn("good", F.lit(True)).unionByName(rest.withColumn("good", F.lit(False)))
     # At most 2 * sample ids.
     rows = documents.select(documents[doc_id].alias("id"), text_of(documents, text).cast("binary").alias("data"))

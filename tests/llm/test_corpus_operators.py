@@ -199,3 +199,12 @@ def test_quality_from_positives_and_unlabelled(spark):
     scored = {r.doc_id: r.score for r in score_quality(docs, train_quality(docs, labels, F.lit(True))).collect()}
     right = sum(scored[i] >= 0.3 for i in range(100, 200)) + sum(scored[1000 + i] < 0.3 for i in range(50, 100))
     assert right >= 140 and 0 <= scored[5000] <= 1 and FEATURES > 0
+
+
+def test_quality_when_every_document_has_a_label(spark):
+    good = [(i, _prose(80, i)) for i in range(100)]
+    junk = [(1000 + i, " ".join(f"{w}$$$" for w in _prose(80, i + 300).split())) for i in range(100)]
+    docs = spark.createDataFrame(good + junk, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 1000).cast("int").alias("quality"))
+    scored = {r.doc_id: r.score for r in score_quality(docs, train_quality(docs, labels, F.lit(True))).collect()}
+    assert sum((scored[i] >= 0.5) == (i < 1000) for i in scored) >= 190
