@@ -49,10 +49,10 @@ SENTENCES = (
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee",
              ("permission to use copy", "with or without fee")),
     Template("apache", "licensed under the apache license version 2 0", ("apache license", "version 2 0")),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
     Template("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0",
              ("mozilla public license",)),
+    Template("cc-by-nc", "cc by nc"),
+    Template("cc-by-sa", "cc by sa"),
     Template("lgpl", "gnu lesser general public license"),
     Template("agpl", "gnu affero general public license"),
     Template("unlicense", "this is free and unencumbered software released into the public domain",

@@ -166,6 +166,12 @@ def test_licenses(spark):
     assert got[5].labels == "" and got[5].score == 0 and got[6].first_word == 1
 
 
+def test_short_names_of_restricted_licenses(spark):
+    rows = [(1, "Licensed under CC BY-NC-SA 4.0"), (2, "CC BY-NC 4.0"), (3, "text: cc-by-sa"), (4, "CC BY 4.0")]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {1: "cc-by,cc-by-nc", 2: "cc-by,cc-by-nc", 3: "cc-by,cc-by-sa", 4: "cc-by"}
+
+
 def test_url_rules_reach_aliases(spark):
     link = '<link rel="canonical" href="http://bad.net/es/1">'
     rows = [(1, "http://bad.net/es/1", None), (2, "http://mirror.org/x", link), (3, "HTTP://WWW.Example.com/en/2", ""),
