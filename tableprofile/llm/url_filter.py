@@ -43,6 +43,22 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def _resolved(link: Column, host: Column, path: Column) -> Column:
+    """The address that ``link`` means on the page at ``host`` and ``path``; the scheme may be left out."""
+    site = F.concat(F.lit("://"), host)
+    # Only the path of the link is joined with the page's; what follows names no other page.
+    to = F.regexp_extract(link, r"^([^?#]*)", 1)
+    whole = F.when(to == "", path).when(to.startswith("/"), to).otherwise(
+        F.concat(F.regexp_replace(F.when(path == "", "/").otherwise(path), r"[^/]*$", ""), to))
+    # A step up at the top stays there; a step at the end leads to a folder.
+    steps = F.split(F.regexp_replace(whole, r"/(\.\.?)$", "/$1/"), "/")
+    walked = F.aggregate(F.slice(steps, 2, F.size(steps)), F.expr("cast(array() as array<string>)"), lambda done, step: (
+        F.when(step == ".", done).when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(step)))))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link).when(link.startswith("//"), F.concat(F.lit(":"), link))
+            .otherwise(F.concat(site, F.lit("/"), F.array_join(walked, "/"))))
+
+
 def _page_key(host: Column, path: Column) -> Column:
     """One name for the usual addresses of a page; null without a host."""
     site = F.regexp_replace(F.regexp_replace(host, r":(80|443)$", ""), r"^(www|m)\.(?=.*\.)", "")
@@ -58,8 +74,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "
     named in ``rule``. Where none fits, ``rule`` is null and the page's aliases
     decide: allowed if a rule allows any of them, else blocked if one is
     blocked, else ``default``. Aliases are the usual other addresses of a page,
-    canonical links and redirects by refresh in ``html`` (absolute addresses),
-    and whatever these join in turn. A null address has no aliases.
+    canonical links and redirects by refresh in ``html`` (relative ones start
+    from the page's own address), and whatever these join in turn. A null address has no aliases.
     """
     others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", html)]
     rows = pages.select(F.struct(*[pages[c] for c in others]).alias("page"), pages[url].cast("string").alias("url"),
@@ -74,7 +90,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "
     rows = rows.withColumn("own", F.coalesce(*fits)).withColumn("key", _page_key(F.col("host"), F.col("path")))
     rows = stored(rows, "pages")
 
-    links = rows.select("key", F.explode("to").alias("url")).filter("key is not null and url != ''")
+    links = rows.select("key", "host", "path", F.explode("to").alias("url")).filter("key is not null and url != ''")
+    links = links.select("key", _resolved(F.col("url"), F.col("host"), F.col("path")).alias("url"))
     host, path = host_and_path(F.col("url"))
     joined = components(links.select(F.col("key").alias("a"), _page_key(host, path).alias("b")))
     # Pages with the same key are aliases without a link, so only linked keys need a component.

@@ -181,6 +181,16 @@ def test_url_rules_reach_aliases(spark):
     assert got[3].rule == "www.example.com/en/" and got[2].rule is None and (got[4].host, got[5].path) == ("", "")
 
 
+def test_relative_links_join_aliases(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [("http://bad.net/es/1", ""), ("http://bad.net/a", link.format("/es/1")),
+            ("http://mirror.org/x", link.format("//bad.net/es/1")), ("http://bad.net/b/c/d", link.format("../.././es/1?q=http://a.org")),
+            ("http://bad.net", '<meta http-equiv="refresh" content="0; url=es/1">'), ("http://bad.net/e", link.format("?page=2")),
+            ("http://good.org/y", link.format("/es/1")), ("http://good.org/z", link.format("mailto:a"))]
+    got = judge_urls(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.url for r in got if r.verdict == "block"} == {url for url, _ in rows[:5]}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in components(edges).collect()}
