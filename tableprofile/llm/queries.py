@@ -6,6 +6,9 @@ or page, with digests in place of long texts.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,13 @@ from tableprofile.llm.jaccard_join import near_duplicates
 from tableprofile.llm.licenses import find_licenses
 from tableprofile.llm.mixture import mix
 from tableprofile.llm.quality import score_quality, train_quality
+from tableprofile.llm.resampling import resample
 from tableprofile.llm.suffix_dedup import cut_repeats
+from tableprofile.llm.tokens import decode_ids, encode_texts
 from tableprofile.llm.toxicity import score_toxicity, train_toxicity
 from tableprofile.llm.url_filter import judge_urls
+from tableprofile.llm.vector_codes import compress
+from tableprofile.operators.joins import join_on
 
 #: From this score on a text counts as good.
 GOOD_FROM = 0.3
@@ -105,3 +112,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of each document and its number of links."""
     return near_duplicates(_texts(spark, folder))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as eight codes of one byte, and how much is lost, alone and by label."""
+    coded, codebooks = compress(spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label"))
+    digits = F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    rows = coded.select("doc.vec_id", "doc.label", F.array_join(digits, "").alias("code"), "error")
+    by_label = rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return join_on(rows, by_label, ["label"]).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of each document, with digests of its ids and of the text decoded from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = decode_ids(encode_texts(_texts(spark, folder), tokenizer), tokenizer)
+    return coded.select("doc.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn so that their words resemble the benchmark's."""
+    drawn = resample(_texts(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet").select("text"))
+    return drawn.select("doc.doc_id", "n_features", "weight", "score", "rank")
