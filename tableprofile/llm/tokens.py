@@ -1,6 +1,7 @@
 """Texts as token ids and back, with the vocabulary of a tokenizer file.
 
-Texts are encoded whole where they lie, except for very long ones. These are cut
+Texts are encoded where they lie, run by run of characters between white space;
+most runs occur again and again and are looked up. Very long texts are first cut
 at white space into sections that Spark deals out. Where a tokenizer leaves a
 long run of characters unsplit, as one word, that word is cut into halves, again
 and again, and all pieces are encoded in parallel. Two neighbours are then joined
@@ -29,8 +30,10 @@ from tableprofile.llm.common import text_of
 #: Sections and pieces have about this many characters.
 SECTION = 32_768
 _SPACE = re.compile(r"[ \t-\r]")
-#: Texts given to the tokenizer at once.
+#: Texts of one output batch.
 _BATCH = 256
+#: Runs of up to so many bytes are remembered, and so many of them.
+_SHORT, _KNOWN = 48, 1 << 19
 
 
 class Encoder:
@@ -39,23 +42,49 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         self.whole = Tokenizer.from_str(definition)
-        self.whole.no_truncation()
-        self.whole.no_padding()
+        self.normalizer, self.splitter, self.model = self.whole.normalizer, self.whole.pre_tokenizer, self.whole.model
         rules = json.loads(definition)
         self.suffix = rules["model"].get("end_of_word_suffix") or ""
         rules["model"]["end_of_word_suffix"] = None
         self.inner = Tokenizer.from_str(json.dumps(rules)).model
         special = [re.escape(t["content"]) for t in rules["added_tokens"]]
         self.special = re.compile(f"({'|'.join(special)})") if special else None
-
-    def texts(self, texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), _BATCH):
-            for found in self.whole.encode_batch_fast(texts[start:start + _BATCH], add_special_tokens=False):
-                yield found.ids
+        self.runs: dict[bytes, bytes] = {}
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of whole texts; ``bytes.split`` knows the same white space as ``_SPACE``."""
+        runs = [text.encode().split() for text in texts]
+        if len(self.runs) > _KNOWN:
+            self.runs.clear()
+        new = list(set().union(*runs).difference(self.runs))
+        self.runs.update(zip(new, self._new_runs([r.decode() for r in new]), strict=True))
+        found = [b"".join(map(self.runs.__getitem__, r)) for r in runs]
+        for r in new:
+            if len(r) > _SHORT:
+                del self.runs[r]
+        return found
+
+    def _new_runs(self, runs: list[str]) -> list[bytes]:
+        """Packed ids of runs without white space, all split into words in one go."""
+        line = "\n".join(runs)
+        line = self.normalizer.normalize_str(line) if self.normalizer else line
+        lengths = [len(r) + 1 for r in _SPACE.split(line)]
+        if len(lengths) != len(runs) or self.special and self.special.search("\n".join(runs)):
+            if len(runs) > 1:  # the runs with special tokens or rare kinds of white space end up alone
+                middle = len(runs) // 2
+                return self._new_runs(runs[:middle]) + self._new_runs(runs[middle:])
+            return [_packed([i for w in self.words(r) for i in ([w] if isinstance(w, int) else self.piece(w, True))])
+                    for r in runs]
+        words = self.splitter.pre_tokenize_str(line)
+        ids = {w: _packed(self.piece(w, True)) for w in {w for w, _ in words}}
+        starts = np.fromiter((start for _, (start, _) in words), np.int64, len(words))
+        ends = np.searchsorted(starts, np.cumsum(lengths)).tolist()
+        spelt = [ids[w] for w, _ in words]
+        return [b"".join(spelt[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
 
     def piece(self, piece: str, ends: bool) -> list[int]:
         """Ids of a piece of a word in the model's alphabet; ``ends`` if the word ends with it."""
-        return [t.id for t in (self.whole.model if ends else self.inner).tokenize(piece)]
+        return [t.id for t in (self.model if ends else self.inner).tokenize(piece)]
 
     def spelling(self, ids: list[int], ends: bool) -> str:
         text = "".join(map(self.whole.id_to_token, ids))
@@ -67,8 +96,8 @@ class Encoder:
             if self.special and self.special.fullmatch(part):
                 yield self.whole.token_to_id(part)
             elif part:
-                part = self.whole.normalizer.normalize_str(part) if self.whole.normalizer else part
-                yield from (word for word, _ in self.whole.pre_tokenizer.pre_tokenize_str(part))
+                part = self.normalizer.normalize_str(part) if self.normalizer else part
+                yield from (word for word, _ in self.splitter.pre_tokenize_str(part))
 
 
 @lru_cache(maxsize=4)
@@ -166,9 +195,9 @@ def _long_ids(texts: DataFrame, definition: str, section: int) -> DataFrame:
 
     def encode(rows: list[dict]) -> list[bytes]:
         model = encoder(definition)
-        plain = model.texts([r["piece"] for r in rows if r["kind"] == "text"])
-        return [_packed(next(plain) if r["kind"] == "text" else list(map(int, r["piece"].split()))
-                        if r["kind"] == "ids" else model.piece(r["piece"], r["kind"] == "end")) for r in rows]
+        return [model.texts([r["piece"]])[0] if r["kind"] == "text" else _packed(
+            list(map(int, r["piece"].split())) if r["kind"] == "ids" else model.piece(r["piece"], r["kind"] == "end"))
+            for r in rows]
 
     def assemble(rows: list[list[dict]]) -> list[bytes]:
         out = []
@@ -206,7 +235,7 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", secti
     rest = F.struct(*[documents[c] for c in documents.columns if c != text]).alias("doc")
     rows = documents.select(rest, text_of(documents, text).alias("text"))
     short = _mapped(rows.filter(F.length("text") <= section), "text", "ids", "binary",
-                    lambda texts: list(map(_packed, encoder(definition).texts(texts))))
+                    lambda texts: encoder(definition).texts(texts))
     long = rows.filter(F.length("text") > section).withColumn("name", F.sha2("text", 256))
     ids = _long_ids(long.select("name", "text"), definition, section)
     return short.unionByName(long.drop("text").join(ids, "name").select("doc", "ids"))
