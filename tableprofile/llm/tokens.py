@@ -17,13 +17,14 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tableprofile.llm.common import text_of
 
@@ -33,7 +34,7 @@ _SPACE = re.compile(r"[ \t-\r]")
 #: Texts of one output batch.
 _BATCH = 256
 #: Runs of up to so many bytes are remembered, and so many of them.
-_SHORT, _KNOWN = 48, 1 << 19
+_SHORT, _KNOWN = 48, 1 << 18
 
 
 class Encoder:
@@ -43,14 +44,21 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         self.whole = Tokenizer.from_str(definition)
         self.normalizer, self.splitter, self.model = self.whole.normalizer, self.whole.pre_tokenizer, self.whole.model
-        rules = json.loads(definition)
-        self.suffix = rules["model"].get("end_of_word_suffix") or ""
-        rules["model"]["end_of_word_suffix"] = None
-        self.inner = Tokenizer.from_str(json.dumps(rules)).model
-        special = [re.escape(t["content"]) for t in rules["added_tokens"]]
+        self.definition = definition
+        self.suffix = getattr(self.model, "end_of_word_suffix", None) or ""
+        special = [re.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()]
         self.special = re.compile(f"({'|'.join(special)})") if special else None
+        ids = np.arange(self.whole.get_vocab_size(), dtype="<u4").tobytes()
+        self.packed = [ids[i:i + 4] for i in range(0, len(ids), 4)]
         self.runs: dict[bytes, bytes] = {}
 
+    @cached_property
+    def inner(self) -> Model:
+        """The model for pieces that don't end a word; only words cut into pieces need it."""
+        rules = json.loads(self.definition)
+        rules["model"]["end_of_word_suffix"] = None
+        return Tokenizer.from_str(json.dumps(rules)).model
+
     def texts(self, texts: list[str]) -> list[bytes]:
         """Packed ids of whole texts; ``bytes.split`` knows the same white space as ``_SPACE``."""
         runs = [text.encode().split() for text in texts]
@@ -76,7 +84,7 @@ class Encoder:
             return [_packed([i for w in self.words(r) for i in ([w] if isinstance(w, int) else self.piece(w, True))])
                     for r in runs]
         words = self.splitter.pre_tokenize_str(line)
-        ids = {w: _packed(self.piece(w, True)) for w in {w for w, _ in words}}
+        ids = {w: b"".join([self.packed[t.id] for t in self.model.tokenize(w)]) for w in {w for w, _ in words}}
         starts = np.fromiter((start for _, (start, _) in words), np.int64, len(words))
         ends = np.searchsorted(starts, np.cumsum(lengths)).tolist()
         spelt = [ids[w] for w, _ in words]
@@ -241,10 +249,20 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", secti
     return short.unionByName(long.drop("text").join(ids, "name").select("doc", "ids"))
 
 
+@lru_cache(maxsize=4)
+def _decoder(definition: str) -> Callable[[list[int]], str]:
+    whole = Tokenizer.from_str(definition)
+    if whole.decoder:
+        return lambda ids: whole.decode(ids, skip_special_tokens=False)
+    # Without rules for decoding, the tokens themselves are the text, set apart by spaces.
+    tokens = [whole.id_to_token(i) for i in range(whole.get_vocab_size())]
+    return lambda ids: " ".join([tokens[i] for i in ids])
+
+
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     """Adds ``decoded``: the text that the tokenizer makes of each row's ids, special tokens included."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     rows = encoded.withColumn("__ids", F.col(ids))
     return _mapped(rows, "__ids", "decoded", "string", lambda found: [
-        encoder(definition).whole.decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in found])
+        _decoder(definition)(np.frombuffer(i, "<u4").tolist()) for i in found])
