@@ -20,12 +20,15 @@ from tableprofile.operators import approx, histograms, rows
 from tableprofile.operators.frequencies import top_k_values, top_with_other, value_counts
 from tableprofile.operators.uniqueness import minimal_unique_column_sets
 from tableprofile.plans import profile
+from tableprofile.plans.references import key_references
 from tableprofile.session import run_dir
 from tableprofile.sources import parquet
 
 GRADEBOOK_NUMERIC = ["first_score", "final_pct", "hw_1", "hw_1_remark", "hw_2", "attendance_pct", "attempt"]
 GRADEBOOK_RANGED = [*GRADEBOOK_NUMERIC, "term_start"]
 READINGS_RANGED = ["read_on", "temp_c", "humidity"]
+#: Tables of orders, customers and parts, which refer to each other.
+ORDER_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -299,3 +302,10 @@ def readings_stored_scan(spark: SparkSession, folder: str) -> DataFrame:
 def first_score_histogram_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """first_score histogram per class code, each class binned over its own finite range."""
     return histograms.numeric_histogram(_gradebook(spark, folder), "first_score", group_cols=["class_code"])
+
+
+# --- between tables --------------------------------------------------------
+
+def table_key_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the order tables that can refer to a key column of another one, to show how they join."""
+    return key_references({name: read_table(spark, folder, name) for name in ORDER_TABLES})
