@@ -27,20 +27,20 @@ from tableprofile.sources.csv import (
 PREVIEW_ROWS = 100
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Per upload: ``upload_id, header, records, raw_names, clean_names, names, types``.
+def name_uploads(uploads: DataFrame) -> DataFrame:
+    """Per upload: ``upload_id, header, records, raw_names, clean_names, names``.
 
-    Zero-byte bodies have a NULL header. ``names`` are the final column names and
-    ``types`` the inferred type names, both in header order.
+    Zero-byte bodies have a NULL header. ``names`` are the final column names.
     """
-    parsed = parse_bodies(uploads)
-    raw = header_names(F.col("header"))
-    cleaned = clean_names(F.col("raw_names"))
-    named = (parsed
-             .withColumn("raw_names", raw)
-             .withColumn("clean_names", cleaned)
-             .withColumn("names", unique_names(F.col("clean_names"))))
-    return infer_types(named)
+    return (parse_bodies(uploads)
+            .withColumn("raw_names", header_names(F.col("header")))
+            .withColumn("clean_names", clean_names(F.col("raw_names")))
+            .withColumn("names", unique_names(F.col("clean_names"))))
+
+
+def parse_uploads(uploads: DataFrame) -> DataFrame:
+    """:func:`name_uploads` and ``types``, the inferred type names in header order."""
+    return infer_types(name_uploads(uploads))
 
 
 def _per_column(parsed: DataFrame, *fields: str) -> DataFrame:
