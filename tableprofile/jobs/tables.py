@@ -20,6 +20,8 @@ from tableprofile.operators import approx, histograms, rows
 from tableprofile.operators.frequencies import top_k_values, top_with_other, value_counts
 from tableprofile.operators.uniqueness import minimal_unique_column_sets
 from tableprofile.plans import profile
+from tableprofile.plans.cleaning import clean_and_profile
+from tableprofile.plans.drift import distribution_drift
 from tableprofile.plans.references import key_references
 from tableprofile.session import run_dir
 from tableprofile.sources import parquet
@@ -309,3 +311,16 @@ def first_score_histogram_by_class(spark: SparkSession, folder: str) -> DataFram
 def table_key_references(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of the order tables that can refer to a key column of another one, to show how they join."""
     return key_references({name: read_table(spark, folder, name) for name in ORDER_TABLES})
+
+
+# --- cleaning and change over time -----------------------------------------
+
+def gradebook_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The gradebook stored without repeated rows, blanks and spelling variants, and the clean table's profile."""
+    return clean_and_profile(_gradebook(spark, folder), run_dir(spark, "clean_gradebook"))
+
+
+def readings_monthly_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the distribution of every readings column moves from one month of arrival to the next."""
+    month = F.trunc("arrived_at", "month")
+    return distribution_drift(_readings(spark, folder), month).withColumnRenamed("period", "month")

@@ -49,7 +49,7 @@ DISTRIBUTION_COLUMNS = ["column_pos", "column_name", "bucket_pos", "label", "is_
 BUCKET_STRUCT = "struct<label:string,is_null:boolean,is_other:boolean,n:bigint,pct:double>"
 
 # Routes of the distribution.
-_VALUES, _TOP, _NUMERIC, _DATES = "values", "top", "numeric", "dates"
+VALUES, TOP, NUMERIC, DATES = "values", "top", "numeric", "dates"
 
 
 def graph_type(distinct: Column, rows: Column, data_type: Column) -> Column:
@@ -62,11 +62,11 @@ def graph_type(distinct: Column, rows: Column, data_type: Column) -> Column:
 
 
 def _route(gt: Column, data_type: Column, distinct: Column) -> Column:
-    return (F.when(gt.isin(ALL_SAME, PIE), F.lit(_VALUES))
-            .when((gt == COLUMN) & (distinct < 10), F.lit(_VALUES))
-            .when((gt == COLUMN) & (data_type == NUMBER), F.lit(_NUMERIC))
-            .when((gt == COLUMN) & (data_type == DATE), F.lit(_DATES))
-            .when(gt == TOP4, F.lit(_TOP)))
+    return (F.when(gt.isin(ALL_SAME, PIE), F.lit(VALUES))
+            .when((gt == COLUMN) & (distinct < 10), F.lit(VALUES))
+            .when((gt == COLUMN) & (data_type == NUMBER), F.lit(NUMERIC))
+            .when((gt == COLUMN) & (data_type == DATE), F.lit(DATES))
+            .when(gt == TOP4, F.lit(TOP)))
 
 
 def summarize(freq: DataFrame, columns: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -121,11 +121,11 @@ def distribute(freq: DataFrame, summary: DataFrame, group_cols: Sequence[str] =
     mn, dw, last = date_bounds(F.col("dmin"), F.col("dmax"))
     routes = summary.select(
         *keys, "__route", F.col("row_count").alias("rows"),
-        F.when(F.col("__route") == _NUMERIC, lo).alias("lo"),
-        F.when(F.col("__route") == _NUMERIC, nw).alias("w"),
-        F.when(F.col("__route") == _DATES, mn).alias("mn"),
-        F.when(F.col("__route") == _DATES, dw).alias("dw"),
-        F.when(F.col("__route") == _DATES, last).when(F.col("__route") == _NUMERIC, F.lit(NUMERIC_BINS))
+        F.when(F.col("__route") == NUMERIC, lo).alias("lo"),
+        F.when(F.col("__route") == NUMERIC, nw).alias("w"),
+        F.when(F.col("__route") == DATES, mn).alias("mn"),
+        F.when(F.col("__route") == DATES, dw).alias("dw"),
+        F.when(F.col("__route") == DATES, last).when(F.col("__route") == NUMERIC, F.lit(NUMERIC_BINS))
         .alias("last")).filter(F.col("__route").isNotNull())
     if group_cols:
         routed = join_spread(freq, routes, keys)
@@ -134,11 +134,11 @@ def distribute(freq: DataFrame, summary: DataFrame, group_cols: Sequence[str] =
 
     # --- value counts and histograms: one aggregation, one numbering window ---
     route = F.col("__route")
-    is_hist = route.isin(_NUMERIC, _DATES)
-    bin_ = (F.when(route == _NUMERIC, numeric_bin(F.col("num"), F.col("lo"), F.col("w")))
-            .when(route == _DATES, date_bin(F.col("day"), F.col("mn"), F.col("dw"))))
+    is_hist = route.isin(NUMERIC, DATES)
+    bin_ = (F.when(route == NUMERIC, numeric_bin(F.col("num"), F.col("lo"), F.col("w")))
+            .when(route == DATES, date_bin(F.col("day"), F.col("mn"), F.col("dw"))))
     shape = [*keys, "__route", "rows", "lo", "w", "mn", "dw"]
-    observed = (routed.filter(route.isin(_VALUES, _NUMERIC, _DATES))
+    observed = (routed.filter(route.isin(VALUES, NUMERIC, DATES))
                 .select(*shape, bin_.alias("bin"),
                         *[F.when(~is_hist, F.col(c)).alias(c) for c in ("text", "key", "num", "day")],
                         "n")
@@ -151,8 +151,8 @@ def distribute(freq: DataFrame, summary: DataFrame, group_cols: Sequence[str] =
     counted = (observed.unionByName(empty_bins)
                .groupBy(*shape, "bin", "text", "key", "num", "day").agg(F.sum("n").alias("n")))
     order = Window.partitionBy(*keys).orderBy(F.col("bin").asc_nulls_last(), *value_order())
-    label = (F.when(route == _NUMERIC, one_decimal(numeric_edge(F.col("lo"), F.col("w"), F.col("bin"))))
-             .when(route == _DATES, date_bin_start(F.col("mn"), F.col("dw"), F.col("bin")).cast("string"))
+    label = (F.when(route == NUMERIC, one_decimal(numeric_edge(F.col("lo"), F.col("w"), F.col("bin"))))
+             .when(route == DATES, date_bin_start(F.col("mn"), F.col("dw"), F.col("bin")).cast("string"))
              .otherwise(F.coalesce(F.col("text"), F.lit(""))))
     plain = counted.select(
         *keys, (F.row_number().over(order) - 1).cast("int").alias("bucket_pos"), label.alias("label"),
@@ -162,11 +162,11 @@ def distribute(freq: DataFrame, summary: DataFrame, group_cols: Sequence[str] =
     # --- top values and Other ---
     ranking = Window.partitionBy(*keys).orderBy(F.col("n").desc(), F.col("text").asc(),
                                                 F.col("key").asc_nulls_first())
-    ranked = (routed.filter((route == _TOP) & F.col("text").isNotNull() & ~is_blank(F.col("text")))
+    ranked = (routed.filter((route == TOP) & F.col("text").isNotNull() & ~is_blank(F.col("text")))
               .withColumn("__rank", F.row_number().over(ranking))
               .filter(F.col("__rank") <= k)
               .select(*keys, "rows", "__rank", "text", "n", F.lit(False).alias("__other")))
-    placeholders = routes.filter(route == _TOP).select(
+    placeholders = routes.filter(route == TOP).select(
         *keys, "rows", F.lit(None).cast("int").alias("__rank"), F.lit(None).cast("string").alias("text"),
         F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("__other"))
     whole = Window.partitionBy(*keys)
