@@ -43,10 +43,10 @@ def cut_repeated_spans(documents: DataFrame, size: int = 35, text: str = "text",
     window counts as repeated when its words also start anywhere else, in the
     same document or another; all windows are judged on the input. Adds
     ``n_words``, ``n_removed`` and ``kept`` (the remaining words joined by one
-    space). Null texts have no words, shorter texts are kept whole, and repeated
-    rows are copies of each other.
+    space), which replace columns of those names. Null texts have no words,
+    shorter texts are kept whole, and repeated rows are copies of each other.
     """
-    others = [c for c in documents.columns if c != text]
+    others = [c for c in documents.columns if c not in (text, "n_words", "n_removed", "kept")]
     rows = documents.select(F.struct(*[documents[c] for c in others]).alias("row"),
                             text_of(documents, text).cast("binary").alias("data"))
     rows = rows.withColumn("key", F.xxhash64(F.col("row").getField(doc_id), "data"))

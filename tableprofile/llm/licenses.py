@@ -114,10 +114,12 @@ def find_licenses(documents: DataFrame, templates: Sequence[Template] = PHRASES
     ``first_word`` and ``last_word`` (smallest and largest word position at which
     one begins, from 0; else null) and ``base_labels``; ``labels`` (of all
     templates; both sorted, distinct, joined by commas); and ``score``, the
-    largest share of a template's words found in place (0 without a match).
+    largest share of a template's words found in place (0 without a match). They
+    replace columns of those names.
     ``likeness`` is the least share for templates with key phrases.
     """
-    others = [c for c in documents.columns if c != text]
+    added = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+    others = [c for c in documents.columns if c not in (text, *added)]
     rows = computed_once(documents.select(
         F.struct(*[documents[c] for c in others]).alias("doc"),
         F.regexp_extract_all(ascii_lower(text_of(documents, text)), F.lit(WORD), F.lit(0)).alias("words")))

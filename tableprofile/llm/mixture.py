@@ -36,15 +36,20 @@ def share_budget(leaves: DataFrame, tree: Sequence[str], budget: float,
     Within a parent, children are sorted by the tokens that they can give for
     each unit of weight. Those that run out give all they have, the others share
     the rest by weight. ``budget`` counts tokens, or is a share of all tokens
-    when at most 1.
+    when at most 1. What lies below a branch of weight 0 can't be used by anyone
+    and doesn't count as tokens that its parents can give.
     """
+    usable = F.lit(True)
+    for name in tree:
+        usable &= _weight(F.col(name), weights.get(name)) > 0
+    leaves = leaves.withColumn("usable", F.when(usable, F.col("tokens")).otherwise(0))
     nodes = None
     for depth, last in enumerate(tree):
         level, above = list(tree[:depth + 1]), list(tree[:depth])
         # One row for each branch from here on, however many documents it holds.
-        kids = leaves.groupBy(*level).agg(F.sum("tokens").cast("double").alias("tokens"))
+        kids = leaves.groupBy(*level).agg(F.sum("tokens").cast("double").alias("tokens"),
+                                          (F.sum("usable").cast("double") * epochs).alias("room"))
         kids = kids.withColumn("weight", _weight(F.col(last), weights.get(last)))
-        kids = kids.withColumn("room", F.when(F.col("weight") > 0, F.col("tokens") * epochs).otherwise(0.0))
         if nodes is None:
             total = F.sum("tokens").over(Window.partitionBy(F.lit(1))) * budget if budget <= 1 else F.lit(float(budget))
             kids = kids.withColumn("budget", total)

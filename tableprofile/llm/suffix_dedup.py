@@ -38,10 +38,10 @@ def cut_repeats(documents: DataFrame, threshold: int = 200, text: str = "text",
     corpus, in the same document or another; overlaps count, and all strings are
     judged on the input. Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs) and ``kept`` (the remaining bytes; a cut may fall inside a
-    character). Null texts count as empty, texts shorter than the threshold are
+    character), which replace columns of those names. Null texts count as empty, texts shorter than the threshold are
     kept whole, and repeated rows are copies of each other.
     """
-    others = [c for c in documents.columns if c != text]
+    others = [c for c in documents.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept")]
     rows = documents.select(F.struct(*[documents[c] for c in others]).alias("row"),
                             text_of(documents, text).cast("binary").alias("data"))
     rows = rows.withColumn("key", F.xxhash64(F.col("row").getField(doc_id), "data"))
