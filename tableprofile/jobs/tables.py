@@ -23,7 +23,7 @@ from tableprofile.plans import profile
 from tableprofile.plans.cleaning import clean_and_profile
 from tableprofile.plans.drift import distribution_drift
 from tableprofile.plans.references import key_references
-from tableprofile.session import run_dir
+from tableprofile.session import job_dir, run_dir
 from tableprofile.sources import parquet
 
 GRADEBOOK_NUMERIC = ["first_score", "final_pct", "hw_1", "hw_1_remark", "hw_2", "attendance_pct", "attempt"]
@@ -276,9 +276,12 @@ def readings_as_text(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- storage ---------------------------------------------------------------
 
-def gradebook_parquet_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """The gradebook stored with cleaned names as Parquet (replacing any copy), read back."""
-    target = run_dir(spark, "parquet_copy")
+def gradebook_parquet_copy(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The gradebook stored with cleaned names as Parquet, replacing the copy at ``target``, read back.
+
+    By default every run replaces the same copy in the session's shared folder.
+    """
+    target = target or job_dir(spark, "gradebook_copy")
     parquet.write_parquet(normalize_columns(_gradebook(spark, folder)), target, mode="overwrite")
     return spark.read.parquet(target)
 

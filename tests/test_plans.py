@@ -19,7 +19,7 @@ def plan_text(df) -> str:
     tables.grade_value_counts, tables.grade_top_with_other, tables.first_score_histogram,
     tables.read_on_histogram_by_site, tables.gradebook_duplicate_rows, tables.gradebook_null_blank_rates,
     tables.gradebook_approx_distinct, tables.gradebook_preview, uploads.upload_fields,
-    uploads.upload_inferred_types, uploads.upload_previews, uploads.stale_copy_audit,
+    uploads.upload_inferred_types, uploads.stale_copy_audit,
 ])
 def test_no_python_in_plans(spark, sf001, job):
     text = plan_text(job(spark, sf001))

@@ -89,3 +89,27 @@ def test_stored_copies_hold_every_type_and_ignore_what_a_stopped_run_left(spark,
     checked = ingest.check_copies(longer, copies, root).collect()
     assert {r.agrees for r in checked} == {False}
     assert [(r.column_name, r.row_count) for r in checked if r.upload_id == 4] == [("new", None)]
+
+
+def test_an_upload_has_one_visible_copy_and_a_lost_one_is_reported(spark, tmp_path):
+    root, folder = str(tmp_path / "store"), tmp_path / "store" / "upload-id=1"
+    folder.mkdir(parents=True)
+    (folder / "copy.parquet").write_bytes(b"PAR1")  # what a stopped write left
+    uploads = _upload(spark, [(1, "a\n1\n2\n"), (2, "b\n3\n")])
+    ingest.ingest_and_profile(uploads, root).collect()
+    assert sorted(r.a for r in spark.read.parquet(str(folder)).collect()) == [1, 2]
+    assert {r.agrees for r in ingest.check_copies(uploads, upload_store.stored_copies(spark, root), root).collect()} == {True}
+    (folder / "copy.parquet").unlink()
+    (tmp_path / "store" / "upload-id=1" / ".copy.parquet.crc").unlink(missing_ok=True)
+    checked = {r.upload_id: r for r in ingest.check_copies(uploads, upload_store.stored_copies(spark, root), root).collect()}
+    assert (checked[1].agrees, checked[1].column_name, checked[1].row_count, checked[2].agrees) == (False, "a", None, True)
+    assert upload_store.store_uploads(ingest.parse_uploads(uploads), root).count() == 2
+    assert spark.read.parquet(str(folder)).count() == 2
+
+
+def test_writing_the_copy_again_replaces_it(spark, sf001, data_dir, tmp_path):
+    target = str(tmp_path / "copy")
+    tables.gradebook_parquet_copy(spark, sf001, target)
+    smaller = str(data_dir / "odd")
+    rows = tables.gradebook_parquet_copy(spark, smaller, target)
+    assert rows.count() == spark.read.parquet(f"{smaller}/gradebook.parquet").count()
