@@ -22,6 +22,7 @@ from tableprofile.operators.uniqueness import minimal_unique_column_sets
 from tableprofile.plans import profile
 from tableprofile.plans.cleaning import clean_and_profile
 from tableprofile.plans.drift import distribution_drift
+from tableprofile.plans.pages import list_pages, store_sorted
 from tableprofile.plans.references import key_references
 from tableprofile.session import job_dir, run_dir
 from tableprofile.sources import parquet
@@ -327,3 +328,11 @@ def readings_monthly_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the distribution of every readings column moves from one month of arrival to the next."""
     month = F.trunc("arrived_at", "month")
     return distribution_drift(_readings(spark, folder), month).withColumnRenamed("period", "month")
+
+
+def gradebook_sorted_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The gradebook stored by entry_id, and the list of its pages of 100 rows, each of which opens by itself."""
+    root = run_dir(spark, "sorted_gradebook")
+    store_sorted(_gradebook(spark, folder), "entry_id", root)
+    return list_pages(spark, root, "entry_id").withColumnsRenamed(
+        {"first_key": "first_entry_id", "last_key": "last_entry_id"})
