@@ -22,7 +22,7 @@ from tableprofile.llm.mixture import mix
 from tableprofile.llm.quality import score_quality, train_quality
 from tableprofile.llm.resampling import resample
 from tableprofile.llm.suffix_dedup import cut_repeats
-from tableprofile.llm.tokens import decode_ids, encode_texts
+from tableprofile.llm.tokens import encode_texts
 from tableprofile.llm.toxicity import score_toxicity, train_toxicity
 from tableprofile.llm.url_filter import judge_urls
 from tableprofile.llm.vector_codes import compress
@@ -128,7 +128,7 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of each document, with digests of its ids and of the text decoded from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = decode_ids(encode_texts(_texts(spark, folder), tokenizer), tokenizer)
+    coded = encode_texts(_texts(spark, folder), tokenizer, decode=True)
     return coded.select("doc.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -176,18 +176,22 @@ def _packed(ids: list[int]) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
-def _mapped(rows: DataFrame, column: str, made: str, kind: str, change: Callable[[list], list]) -> DataFrame:
-    """Replaces ``column`` by ``made``, computed for each batch."""
+def _mapped(rows: DataFrame, column: str, made: dict[str, str], change: Callable[[list], Sequence[list]]) -> DataFrame:
+    """Replaces ``column`` by the columns ``made`` (name: type), computed for each batch."""
     rest = [c for c in rows.columns if c != column]
+    kinds = [pa.binary() if kind == "binary" else pa.string() for kind in made.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(start, _BATCH)
-                new = pa.array(change(part.column(column).to_pylist()), pa.binary() if kind == "binary" else pa.string())
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), new], [*rest, made])
+                new = map(pa.array, change(part.column(column).to_pylist()), kinds)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), *new], [*rest, *made])
 
-    return rows.mapInArrow(run, rows.select(*rest).schema.add(made, kind))
+    schema = rows.select(*rest).schema
+    for name, kind in made.items():
+        schema = schema.add(name, kind)
+    return rows.mapInArrow(run, schema)
 
 
 def _long_ids(texts: DataFrame, definition: str, section: int) -> DataFrame:
@@ -201,13 +205,13 @@ def _long_ids(texts: DataFrame, definition: str, section: int) -> DataFrame:
                     [pa.array([name.as_py()] * len(pieces)), pa.array(range(len(pieces)), pa.int32()),
                      pa.array(kinds), pa.array(pieces)], ["name", "place", "kind", "piece"])
 
-    def encode(rows: list[dict]) -> list[bytes]:
+    def encode(rows: list[dict]) -> list[list[bytes]]:
         model = encoder(definition)
-        return [model.texts([r["piece"]])[0] if r["kind"] == "text" else _packed(
+        return [[model.texts([r["piece"]])[0] if r["kind"] == "text" else _packed(
             list(map(int, r["piece"].split())) if r["kind"] == "ids" else model.piece(r["piece"], r["kind"] == "end"))
-            for r in rows]
+            for r in rows]]
 
-    def assemble(rows: list[list[dict]]) -> list[bytes]:
+    def assemble(rows: list[list[dict]]) -> list[list[bytes]]:
         out = []
         for pieces in rows:
             done, word = [], []
@@ -220,33 +224,42 @@ def _long_ids(texts: DataFrame, definition: str, section: int) -> DataFrame:
                 else:
                     done.append(p["ids"])
             out.append(b"".join(done))
-        return out
+        return [out]
 
     pieces = texts.mapInArrow(cut, "name string, place int, kind string, piece string")
     # Copies of a text have the same pieces, and each is encoded once.
     once = pieces.groupBy("name", "place").agg(F.first(F.struct("kind", "piece")).alias("piece"))
-    encoded = _mapped(once.select("name", "place", F.col("piece.kind").alias("kind"), "piece"), "piece", "ids", "binary", encode)
+    encoded = _mapped(once.select("name", "place", F.col("piece.kind").alias("kind"), "piece"), "piece", {"ids": "binary"}, encode)
     whole = encoded.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("place", "kind", "ids"))).alias("pieces"))
-    return _mapped(whole, "pieces", "ids", "binary", assemble)
+    return _mapped(whole, "pieces", {"ids": "binary"}, assemble)
 
 
-def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", section: int = SECTION) -> DataFrame:
+def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", section: int = SECTION,
+                 decode: bool = False) -> DataFrame:
     """``doc, ids`` for each document: all columns but the text, and the ids as little-endian 32-bit numbers.
 
     ``tokenizer`` is the path of a byte-pair tokenizer file whose words never
     contain white space. No special tokens are added, but those spelt out in a
     text count as such. Null texts count as empty; an empty text has no ids.
     Texts of more than ``section`` characters are cut and encoded in parallel.
+    ``decode`` adds ``decoded``, as :func:`decode_ids` does, in the same pass.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     rest = F.struct(*[documents[c] for c in documents.columns if c != text]).alias("doc")
     rows = documents.select(rest, text_of(documents, text).alias("text"))
-    short = _mapped(rows.filter(F.length("text") <= section), "text", "ids", "binary",
-                    lambda texts: encoder(definition).texts(texts))
+
+    def encode(texts: list[str]) -> list[list]:
+        ids = encoder(definition).texts(texts)
+        return [ids, _decoded(ids, definition)] if decode else [ids]
+
+    short = _mapped(rows.filter(F.length("text") <= section), "text",
+                    {"ids": "binary"} | ({"decoded": "string"} if decode else {}), encode)
     long = rows.filter(F.length("text") > section).withColumn("name", F.sha2("text", 256))
     ids = _long_ids(long.select("name", "text"), definition, section)
-    return short.unionByName(long.drop("text").join(ids, "name").select("doc", "ids"))
+    if decode:
+        ids = decode_ids(ids, tokenizer)
+    return short.unionByName(long.drop("text").join(ids, "name").drop("name"))
 
 
 @lru_cache(maxsize=4)
@@ -259,10 +272,13 @@ def _decoder(definition: str) -> Callable[[list[int]], str]:
     return lambda ids: " ".join([tokens[i] for i in ids])
 
 
+def _decoded(ids: list[bytes], definition: str) -> list[str]:
+    return [_decoder(definition)(np.frombuffer(i, "<u4").tolist()) for i in ids]
+
+
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     """Adds ``decoded``: the text that the tokenizer makes of each row's ids, special tokens included."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    rows = encoded.withColumn("__ids", F.col(ids))
-    return _mapped(rows, "__ids", "decoded", "string", lambda found: [
-        _decoder(definition)(np.frombuffer(i, "<u4").tolist()) for i in found])
+    return _mapped(encoded.withColumn("__ids", F.col(ids)), "__ids", {"decoded": "string"},
+                   lambda found: [_decoded(found, definition)])

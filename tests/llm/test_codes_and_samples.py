@@ -87,7 +87,8 @@ def test_token_ids_and_back(spark, tokenizer):
                                   "doc_id long, text string, name string, ids string")
     plain = Tokenizer.from_file(tokenizer)
     for section in (50, 200, 100_000):
-        rows = decode_ids(encode_texts(given, tokenizer, section=section), tokenizer).collect()
+        coded = encode_texts(given, tokenizer, section=section, decode=section == 200)
+        rows = (coded if section == 200 else decode_ids(coded, tokenizer)).collect()
         assert sorted(r.doc.doc_id for r in rows) == list(range(len(texts)))
         for r in rows:
             ids = plain.encode(texts[r.doc.doc_id] or "", add_special_tokens=False).ids
