@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprofile.llm.common import text_of
+from tableprofile.llm.common import stored, text_of
 
 Q = 8
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -156,9 +156,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.
     ``edit_rate`` of its bytes are changed, added or missing. Items with fewer
     than ``least_bytes`` count only where all their words stand unchanged, from
     one word border to another; items without words are in no document. Items
-    are sent to the tasks in blocks of about ``block_bytes``, one pass over the
-    documents for each, so a benchmark of any size works. Null texts hold
-    nothing.
+    are sent to the tasks in blocks of about ``block_bytes``. Each block takes one
+    pass over the documents, stored before the next, so that no task holds more
+    than one. Null texts hold nothing.
     """
     items = benchmark.select("item_id", text_of(benchmark).cast("binary").alias("data"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()[0]
@@ -175,6 +175,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.
         indexes = ([ItemIndex(long, edit_rate)] if long else []) + ([PhraseIndex(short)] if short else [])
         if indexes:
             rows = rows.mapInArrow(_search(indexes), rows.schema)
+            rows = stored(rows, "searched") if block < blocks - 1 else rows
     return rows.select(*[F.col("doc").getField(c).alias(c) for c in others], "leaks")
 
 

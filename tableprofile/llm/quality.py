@@ -101,6 +101,29 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidd
     return QualityModel(mean, scale, weights, prior)
 
 
+def good_share(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 0) -> float:
+    """An estimate of the share of good texts among unlabelled ones, from trusted good texts alone.
+
+    A model is fitted on half of the rows to tell the two apart and ranks the other
+    half. Whatever it ranks highest is mostly good, so the share of unlabelled texts
+    above a score, divided by that of good ones, can't be much less than the share
+    wanted. The smallest such quotient, with a margin for chance, bounds it from above;
+    the estimate is the lower of the bounds that the two halves give.
+    """
+    if len(positive) < 4 or len(unlabelled) < 4:
+        return 0.5
+    bounds = []
+    for half in (0, 1):
+        model = fit_quality(positive[half::2], unlabelled[half::2], 0.5, steps=300, seed=seed)
+        good, mixed = np.sort(model.score(positive[1 - half::2])), np.sort(model.score(unlabelled[1 - half::2]))
+        above_good = 1 - np.arange(len(good)) / len(good)
+        above_mixed = 1 - np.searchsorted(mixed, good) / len(mixed)
+        margin = np.sqrt(np.log(20) / 2) * (len(good) ** -0.5 + len(mixed) ** -0.5)
+        best = ((above_mixed + margin) / above_good).argmin()
+        bounds.append(above_mixed[best] / above_good[best])
+    return float(np.clip(min(bounds), 0.01, 0.99))
+
+
 def train_quality(documents: DataFrame, labels: DataFrame, usable: Column, sample: int = 6_000,
                   text: str = "text", doc_id: str = "doc_id", seed: int = 0) -> QualityModel:
     """Fits the model on at most ``sample`` trusted positives and ``sample`` documents taken as unlabelled.
@@ -108,16 +131,15 @@ def train_quality(documents: DataFrame, labels: DataFrame, usable: Column, sampl
     ``labels`` has ``doc_id`` and ``quality``; ``usable`` says, from ``doc_id``,
     which documents may be learnt from. The unlabelled sample comes from all of
     these, labelled ones included, so a document can be in both. Both samples are
-    the rows smallest by a seeded hash of the id. The class prior is the share of positives among the
-    usable labels. Without positives every text gets the prior.
+    the rows smallest by a seeded hash of the id. Only positive labels are used; the
+    class prior is estimated from the two samples (see :func:`good_share`). Without
+    positives every text gets the score 0.5.
     """
-    known = labels.filter("quality is not null").select(F.col("doc_id").alias("id"), "quality")
+    known = labels.filter("quality = 1").select(F.col("doc_id").alias("id")).distinct()
     ids = documents.select(documents[doc_id].alias("doc_id")).filter(usable).select(F.col("doc_id").alias("id"))
     known = known.join(ids, "id", "left_semi")
-    share = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    prior = min(0.99, max(0.01, 0.5 if share is None else share))
     order = F.xxhash64("id", F.lit(seed))
-    trusted = known.filter("quality = 1").select("id").orderBy(order).limit(sample)
+    trusted = known.orderBy(order).limit(sample)
     rest = ids.orderBy(order).limit(sample)
     chosen = trusted.withColumn("good", F.lit(True)).unionByName(rest.withColumn("good", F.lit(False)))
     # At most 2 * sample ids.
@@ -133,7 +155,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, usable: Column, sampl
     got = rows.mapInArrow(measure, "good boolean, features array<double>").collect()
     got.sort(key=lambda r: (r.good, r.features))
     of = lambda good: np.array([r.features for r in got if r.good == good]).reshape(-1, FEATURES)
-    return fit_quality(of(True), of(False), prior, seed=seed)
+    # The rows are sorted by their features, so either half holds every kind of text.
+    return fit_quality(of(True), of(False), good_share(of(True), of(False), seed), seed=seed)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

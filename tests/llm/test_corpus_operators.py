@@ -224,3 +224,15 @@ def test_quality_when_every_document_has_a_label(spark):
     labels = docs.select("doc_id", (F.col("doc_id") < 1000).cast("int").alias("quality"))
     scored = {r.doc_id: r.score for r in score_quality(docs, train_quality(docs, labels, F.lit(True))).collect()}
     assert sum((scored[i] >= 0.5) == (i < 1000) for i in scored) >= 190
+
+
+@pytest.mark.parametrize("junk", [30, 150])
+def test_quality_without_negative_labels(spark, junk):
+    rows = [(i, _prose(80, i)) for i in range(300)]
+    rows += [(1000 + i, " ".join(f"{w}$$$" for w in _prose(80, i + 300).split())) for i in range(junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train_quality(docs, docs.filter("doc_id < 200").select("doc_id", F.lit(1).alias("quality")), F.lit(True))
+    assert model.prior == pytest.approx(300 / len(rows), abs=0.08)
+    scored = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
+    assert sum((scored[i] >= 0.3) == (i < 1000) for i in scored) >= 0.95 * len(rows)
+    assert score_quality(docs.limit(0), train_quality(docs.limit(0), docs.limit(0).selectExpr("doc_id", "1 as quality"), F.lit(True))).count() == 0
