@@ -1,10 +1,9 @@
-"""Long repeated word spans, from a de Bruijn graph of the corpus.
+"""Long repeated word spans across a corpus.
 
-Every window of ``size`` words is an edge of the graph. Consecutive edges with
-the same sampled words form a path that does not branch inside a document;
-paths are joined on that sample, and a path found whole elsewhere is settled as
-one. Where paths branch, because documents agree only in part, the single edges
-are joined. The coordinates kept with each path lead back to the words.
+Words are named, and windows of ``size`` words are searched for samples that
+occur again (see :mod:`tableprofile.llm.repeats`). A run of windows whose whole
+text stands elsewhere is settled as one; where documents agree only in part, the
+single windows are compared by their 64-bit names. No graph is built.
 """
 
 from __future__ import annotations

@@ -18,8 +18,9 @@ A window already known to be repeated still takes part, with ``many`` 0, so that
 others can meet it. Names of single windows have 64 bits: among 10**12 of them,
 which is what is left of about 100 TB, some ten thousand agree by chance.
 
-Only counts are gathered for each name, never the runs that share it, so a
-passage that a third of all documents holds costs no more than any other.
+Only counts are gathered for each name, never the runs that share it. When a very
+common passage is joined with its count, its runs still meet in one task, unless
+Spark splits the join.
 """
 
 from __future__ import annotations

@@ -1,10 +1,9 @@
-"""Repeated byte strings across a corpus, by prefix doubling over sampled positions.
+"""Repeated byte strings across a corpus.
 
-Positions are ranked by the bytes that follow them. Positions whose string is
-unique drop out; the rest are ranked again on strings twice as long, until they
-are unique or past the threshold. Only positions sampled by their content enter
-the first round (see :mod:`tableprofile.llm.repeats`), which gives the same
-answer as ranking every byte.
+Strings are found by names of samples, not by sorting suffixes: windows of half
+the threshold are named first, and only where these occur again are the full
+strings compared by their 64-bit names (see :mod:`tableprofile.llm.repeats`).
+Every byte position is judged.
 """
 
 from __future__ import annotations
