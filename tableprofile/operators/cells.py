@@ -15,6 +15,11 @@ Each cell carries
   ``day``   a date for DATE-class columns, for binning.
 -0.0 is merged into 0.0 before anything is derived, and Spark's grouping treats
 every NaN as one value, so ``distinct`` counts follow the profiler's rules.
+
+Long texts are mostly different from each other, and counting them needs only to
+know which are equal. :func:`shortened` cells carry their beginning and a SHA-256
+digest, so the texts themselves are not shuffled; :func:`with_whole_texts` looks
+up the few that a result shows.
 """
 
 from __future__ import annotations
@@ -25,10 +30,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprofile.functions.text import merge_signed_zero, numeric_value
+from tableprofile.functions.text import is_blank, merge_signed_zero, numeric_value
 from tableprofile.functions.types import DATE, classify, type_name
+from tableprofile.operators.joins import join_on
 
 CELL_FIELDS = ("text", "key", "num", "day")
+#: Texts of more than ``LONG`` bytes are shortened to ``HEAD`` characters.
+LONG, HEAD = 256, 64
+#: What the key of a shortened cell begins with; no other key does.
+DIGEST = "sha256:"
+#: Most texts looked up by a broadcast join: about 10 MB of digests.
+FEW_TEXTS = 100_000
 
 
 def group_keys(group_cols: Sequence[str]) -> list[str]:
@@ -119,3 +131,42 @@ def frequency_table(cells: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     """
     keys = [*group_cols, "column_pos", *CELL_FIELDS]
     return cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def is_shortened() -> Column:
+    return F.coalesce(F.col("key").startswith(DIGEST), F.lit(False))
+
+
+def beginning(text: Column) -> Column:
+    """The part of a text that shortening leaves, for comparing whole and shortened ones."""
+    return F.substring(text, 1, HEAD)
+
+
+def shortened(cells: DataFrame, *more: Column) -> DataFrame:
+    """Cells with a digest as ``key`` in place of a long text; ``more`` columns of the whole cells are added.
+
+    A text whose beginning is blank stays whole, so that blank texts can still be told.
+    """
+    size = F.greatest(F.octet_length("text"), F.coalesce(F.octet_length("key"), F.lit(0)))
+    long = (size > LONG) & ~is_blank(beginning(F.col("text")))
+    digest = F.concat(F.lit(DIGEST), F.sha2(F.coalesce("key", "text"), 256))
+    changed = {"text": F.when(long, beginning(F.col("text"))).otherwise(F.col("text")),
+               "key": F.when(long, digest).otherwise(F.col("key"))}
+    return cells.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in cells.columns], *more)
+
+
+def with_whole_texts(rows: DataFrame, cells: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows of a shortened frequency table with whole texts and keys again, looked up among ``cells``.
+
+    ``rows`` should be stored: they are read three times. Only texts that they
+    hold are shuffled, unless there are more than :data:`FEW_TEXTS` of them.
+    """
+    keys = [*group_cols, "column_pos", "key"]
+    wanted = rows.filter(is_shortened()).select(*keys)
+    few = wanted.count() <= FEW_TEXTS
+    whole = shortened(cells, F.struct("text", "key").alias("__whole")).filter(is_shortened())
+    found = (join_on(whole.select(*keys, "__whole"), wanted, keys, broadcast_right=few)
+             .groupBy(*keys).agg(F.first("__whole").alias("__whole")))
+    both = join_on(rows, found, keys, how="left")
+    return both.select(*[F.when(F.col("__whole").isNotNull(), F.col("__whole")[c]).otherwise(F.col(c)).alias(c)
+                         if c in ("text", "key") else F.col(c) for c in rows.columns])

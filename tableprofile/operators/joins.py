@@ -16,7 +16,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     """Equi-join on ``keys`` with NULL equal to NULL, keeping the left side's key columns.
 
     ``broadcast_right`` is for a right side whose size is bounded by the schema
-    (one row per column, say), never by the data.
+    (one row per column, say) or was counted.
     """
     keys = list(keys)
     if keys == ["column_pos"]:

@@ -18,6 +18,9 @@ columns get a histogram; TOP4 gets the top 3 values and Other.
 
 Every function accepts ``group_cols`` to profile each group of rows as if it
 were its own table (for instance one profile per class code, or per upload).
+
+Long texts are counted by their digests. Only those that a distribution shows,
+or that tie for a place in it, are looked up again in the table.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ from pyspark.sql import functions as F
 
 from tableprofile.functions.text import finite_or_null, is_blank, one_decimal, share_pct
 from tableprofile.functions.types import DATE, NUMBER
-from tableprofile.operators.cells import columns_frame, frequency_table, group_keys, named_groups, to_cells
+from tableprofile.operators.cells import (
+    beginning, columns_frame, frequency_table, group_keys, is_shortened, named_groups, shortened, to_cells,
+    with_whole_texts)
 from tableprofile.operators.frequencies import OTHER_LABEL, value_order
 from tableprofile.operators.histograms import (
     NUMERIC_BINS, date_bin, date_bin_start, date_bounds, numeric_bin, numeric_bounds, numeric_edge)
@@ -76,7 +81,8 @@ def summarize(freq: DataFrame, columns: DataFrame, group_cols: Sequence[str] = (
     group columns too when the columns differ from group to group (uploads
     with their own headers). Columns of an empty table still get a row, with
     zero counts. The result keeps the internal ranges (``fmin``, ``fmax``,
-    ``dmin``, ``dmax``) and the route for :func:`distribute`.
+    ``dmin``, ``dmax``), the route for :func:`distribute` and whether any of the
+    column's texts is shortened.
     """
     keys = [*group_cols, "column_pos"]
     stats = freq.groupBy(*keys).agg(
@@ -85,7 +91,8 @@ def summarize(freq: DataFrame, columns: DataFrame, group_cols: Sequence[str] = (
         F.min(finite_or_null(F.col("num"))).alias("fmin"),
         F.max(finite_or_null(F.col("num"))).alias("fmax"),
         F.min("day").alias("dmin"),
-        F.max("day").alias("dmax"))
+        F.max("day").alias("dmax"),
+        F.max(is_shortened()).alias("__shortened"))
     if not group_cols:
         base = join_on(F.broadcast(columns), stats, ["column_pos"], how="left")
     elif all(g in columns.columns for g in group_cols):
@@ -99,7 +106,8 @@ def summarize(freq: DataFrame, columns: DataFrame, group_cols: Sequence[str] = (
         *group_cols, F.col("column_pos").cast("int").alias("column_pos"), "column_name",
         "spark_type", "data_type", gt.alias("graph_type"), d.alias("distinct_count"),
         r.alias("row_count"), "fmin", "fmax", "dmin", "dmax",
-        _route(gt, F.col("data_type"), d).alias("__route"))
+        _route(gt, F.col("data_type"), d).alias("__route"),
+        F.coalesce("__shortened", F.lit(False)).alias("__shortened"))
 
 
 def distribute(freq: DataFrame, summary: DataFrame, group_cols: Sequence[str] = (),
@@ -189,11 +197,34 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None, wide_typ
                    group_cols: Sequence[str] = ()) -> DataFrame:
     """``group..., column_pos, column_name, spark_type, data_type, graph_type, distinct_count, row_count``."""
     keys = group_keys(group_cols)
-    freq = frequency_table(to_cells(df, columns, wide_types, group_cols), keys)
+    freq = frequency_table(shortened(to_cells(df, columns, wide_types, group_cols)), keys)
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
     return summarize(freq, cols, keys).select(*named_groups(group_cols), *SUMMARY_COLUMNS)
 
 
+def _shown_whole(freq: DataFrame, summary: DataFrame, cells: DataFrame, group_cols: Sequence[str],
+                 k: int) -> DataFrame:
+    """The frequency table as :func:`distribute` needs it: with whole texts wherever it shows them.
+
+    Of columns with long texts and top values, only values that can be among the
+    top ``k`` stay: fewer than ``k`` others are more frequent, or as frequent and
+    begin with a smaller text.
+    """
+    keys = [*group_cols, "column_pos"]
+    affected = summary.filter(F.col("__shortened") & F.col("__route").isin(VALUES, TOP)).select(*keys, "__route")
+    if affected.isEmpty():
+        return freq
+    by_column = not group_cols
+    rest = join_on(freq, affected, keys, how="left_anti", broadcast_right=by_column)
+    counted = (join_on if by_column else join_spread)(freq, affected, keys)
+    ranking = Window.partitionBy(*keys).orderBy(F.col("n").desc(), beginning(F.col("text")).asc())
+    leading = (counted.filter((F.col("__route") == TOP) & F.col("text").isNotNull() & ~is_blank(F.col("text")))
+               .withColumn("__rank", F.rank().over(ranking)).filter(F.col("__rank") <= k))
+    shown = materialize(counted.filter(F.col("__route") == VALUES).select(*freq.columns)
+                        .unionByName(leading.select(*freq.columns)))
+    return rest.select(*freq.columns).unionByName(with_whole_texts(shown, cells, group_cols))
+
+
 def _described(cells: DataFrame, columns: DataFrame, group_cols: Sequence[str],
                k: int) -> tuple[DataFrame, DataFrame]:
     """The summary and the distribution of a table in cell form.
@@ -201,9 +232,10 @@ def _described(cells: DataFrame, columns: DataFrame, group_cols: Sequence[str],
     Both are stored, at most a few dozen rows per column and group. The
     frequency table, which can be as large as the input, is only cached meanwhile.
     """
-    with cached(frequency_table(cells, group_cols)) as freq:
+    with cached(frequency_table(shortened(cells), group_cols)) as freq:
         summary = materialize(summarize(freq, columns, group_cols))
-        return summary, materialize(distribute(freq, summary, group_cols, k))
+        shown = _shown_whole(freq, summary, cells, group_cols, k)
+        return summary, materialize(distribute(shown, summary, group_cols, k))
 
 
 def _with_names(dist: DataFrame, summary: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -289,10 +321,14 @@ def constant_and_unique(df: DataFrame, columns: Sequence[str] | None = None,
     reports NULL label and ``is_null`` and its distinct count.
     """
     cols = columns_frame(df.sparkSession, df.schema, columns, wide_types)
-    with cached(frequency_table(to_cells(df, columns, wide_types))) as freq:
+    cells = to_cells(df, columns, wide_types)
+    with cached(frequency_table(shortened(cells))) as freq:
         summary = materialize(summarize(freq, cols).filter(F.col("graph_type").isin(ALL_SAME, ALL_UNIQUE)))
-        same = summary.filter(F.col("graph_type") == ALL_SAME).select("column_pos")
-        values = materialize(join_on(freq, same, ["column_pos"], how="inner", broadcast_right=True).select(
+        same = summary.filter(F.col("graph_type") == ALL_SAME).select("column_pos", "__shortened")
+        values = join_on(freq, same, ["column_pos"], how="inner", broadcast_right=True)
+        if not same.filter("__shortened").isEmpty():
+            values = with_whole_texts(materialize(values), cells)
+        values = materialize(values.select(
             "column_pos", F.coalesce(F.col("text"), F.lit("")).alias("label"),
             F.col("text").isNull().alias("is_null")))
     out = join_on(summary, values, ["column_pos"], how="left", broadcast_right=True)

@@ -70,14 +70,15 @@ def parse_bodies(uploads: DataFrame, id_col: str = "upload_id", body_col: str =
     the raw fields of every data record, before padding or truncation. A text
     with no records gives a NULL header and no records.
 
-    Parsing is CPU work per text. ``partitions`` spreads the texts over that many
-    tasks first, for a small file that is read as one; by default the input's own
-    partitions are used.
+    Parsing a text costs far more than moving it, and files of texts are read by
+    few tasks, or hold large and small texts unevenly. So the texts are first
+    dealt out over ``partitions`` tasks, by default ``spark.sql.shuffle.partitions``.
     """
-    if partitions:
-        uploads = uploads.repartition(partitions)
     from tableprofile.session import computed_once
 
+    partitions = partitions or int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    uploads = uploads.select(id_col, body_col).repartition(partitions)
+
     recs = split_records(F.col(body_col))
     parsed = computed_once(uploads.select(F.col(id_col), F.transform(recs, split_fields).alias("__recs")))
     return parsed.select(
