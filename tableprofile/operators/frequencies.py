@@ -114,13 +114,14 @@ def value_counts(df: DataFrame, column: str, group_cols: Sequence[str] = ()) ->
     number of distinct values: positions come from a range-partitioned ordinal.
     """
     keys = group_keys(group_cols)
-    freq = materialize(_column_freq(df, column, group_cols))
-    totals = _totals(freq, group_cols)
-    if keys:
-        freq = join_spread(freq, totals, [*keys, "column_pos"])
-    else:
-        freq = join_on(freq, totals, ["column_pos"], broadcast_right=True)
-    buckets = value_count_buckets(freq, keys, bounded=False)
+    with cached(_column_freq(df, column, group_cols)) as freq:
+        totals = _totals(freq, group_cols)
+        if keys:
+            freq = join_spread(freq, totals, [*keys, "column_pos"])
+        else:
+            freq = join_on(freq, totals, ["column_pos"], broadcast_right=True)
+        # Numbering stores the table once, in order.
+        buckets = value_count_buckets(freq, keys, bounded=False)
     return buckets.select(*named_groups(group_cols), "bucket_pos", "label", "is_null", "n", "pct")
 
 

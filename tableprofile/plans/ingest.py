@@ -169,13 +169,22 @@ def preview_copies(copies: DataFrame, root: str, size: int = PREVIEW_ROWS) -> Da
 def write_previews(copies: DataFrame, root: str, path: str, size: int = PREVIEW_ROWS) -> None:
     """Stores the text preview of every given copy at ``path``; those of other uploads stay.
 
-    A copy without records has no preview. If it replaced a longer one, the older
-    preview stays in place, so check ``stored_rows`` before showing it.
+    A copy without records gets one row of NULLs, so that it replaces an older
+    preview too; :func:`read_previews` leaves it out.
     """
-    (preview_copies(copies, root, size).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    shown = preview_copies(copies, root, size)
+    without = copies.filter(F.col("stored_rows") == 0).select(
+        "upload_id", *[F.lit(None).cast(kind).alias(c) for c, kind in shown.dtypes if c != "upload_id"])
+    (shown.unionByName(without).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("upload_id").parquet(path))
 
 
+def read_previews(spark: SparkSession, path: str) -> DataFrame:
+    """The previews stored at ``path``, as :func:`preview_uploads` gives them."""
+    return spark.read.parquet(path).filter(F.col("row_no").isNotNull()).select(
+        F.col("upload_id").cast("bigint"), "row_no", "column_pos", "column_name", "value")
+
+
 def ingest_and_profile(uploads: DataFrame, root: str, wide_types: bool = False,
                        overwrite: bool = False) -> DataFrame:
     """Stores every upload, writes the previews and returns the profiles of the stored copies.

@@ -107,6 +107,14 @@ def test_an_upload_has_one_visible_copy_and_a_lost_one_is_reported(spark, tmp_pa
     assert spark.read.parquet(str(folder)).count() == 2
 
 
+def test_an_upload_without_records_replaces_an_older_preview(spark, tmp_path):
+    root = str(tmp_path / "store")
+    ingest.ingest_and_profile(_upload(spark, [(1, "a\n1\n2\n"), (2, "b\n3\n")]), root)
+    ingest.ingest_and_profile(_upload(spark, [(1, "a\n")]), root, overwrite=True)
+    left = ingest.read_previews(spark, f"{root}/_previews").collect()
+    assert [tuple(r) for r in left] == [(2, 1, 0, "b", "3")]
+
+
 def test_writing_the_copy_again_replaces_it(spark, sf001, data_dir, tmp_path):
     target = str(tmp_path / "copy")
     tables.gradebook_parquet_copy(spark, sf001, target)

@@ -39,6 +39,28 @@ def test_frequency_stream_resumes_without_double_counting(spark, sf001, tmp_path
     assert sum(r["n"] for r in streamed) == readings.count()
 
 
+def test_current_counts_are_read_from_the_last_snapshot(spark, tmp_path):
+    landing, output, checkpoint = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    rows = [("a",), ("b",), ("a",), (None,), ("a",), ("c",), ("b",)]
+
+    def run():
+        stream = spark.readStream.schema("x string").option("maxFilesPerTrigger", 1).parquet(landing)
+        run_frequency_stream(stream, checkpoint, output, snapshot_every=3)
+
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], "x string").coalesce(1).write.mode("append").parquet(landing)
+        if i in (3, 6):
+            run()
+    counts = current_frequencies(spark, output)
+    assert {r.text: r.n for r in counts.collect()} == {"a": 3, "b": 2, "c": 1, None: 1}
+    read = {f.split("kind=")[1].rsplit("/", 1)[0] for f in counts.inputFiles()}
+    assert {"snapshot/batch=2", "snapshot/batch=5", "change/batch=6"} <= read
+    # Changes before the last snapshot are no longer needed.
+    for i in range(6):
+        spark.createDataFrame([], counts.schema).write.mode("overwrite").parquet(f"{output}/kind=change/batch={i}")
+    assert {r.text: r.n for r in current_frequencies(spark, output).collect()} == {"a": 3, "b": 2, "c": 1, None: 1}
+
+
 def brute_force_lateness(rows, delay=dt.timedelta(hours=24)):
     """Each row against every row that arrived strictly before it."""
     counts, late = {}, 0
