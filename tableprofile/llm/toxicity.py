@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprofile.llm.common import text_of
+from tableprofile.session import cached
 
 #: Cyrillic and Greek letters and the Latin letters that they look like.
 HOMOGLYPHS = dict(zip("аеорсухіјѕԁһкмтвնαοριεντκυ", "aeopcyxijsdhkmtbnaopievtku", strict=True))
@@ -110,43 +111,69 @@ def _patterns(text: str, shortest: int) -> set[str]:
     return found
 
 
-def fit_toxicity(rows: list[tuple[str, bool]], shortest: int = 5, least: int = 3, most: int = 2000) -> ToxicityModel:
-    """Learns the lexicon and the scale of the score from labelled texts.
+def _counted(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    """How many toxic and other texts of each batch hold each pattern."""
+    for batch in batches:
+        toxic, clean = Counter(), Counter()
+        for text, bad in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
+            (toxic if bad else clean).update(_patterns(folded(text.as_py()), shortest))
+        patterns = list(toxic | clean)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(patterns, pa.string()), *[pa.array([c[p] for p in patterns], pa.int64()) for c in (toxic, clean)]],
+            ["pattern", "toxic", "clean"])
 
-    A pattern enters when it stands in at least ``least`` toxic texts and its
-    share of toxic texts is far above the usual one even after allowing for
-    chance. At most ``most`` patterns are kept.
+
+def learn_lexicon(texts: DataFrame, n_toxic: int, n_clean: int, shortest: int = 5, least: int = 3) -> dict[str, float]:
+    """Weights of all patterns that speak for toxicity, counted by Spark over ``text`` and ``toxic``.
+
+    A pattern enters when it stands in at least ``least`` toxic texts, in more than
+    twice as many of them as of others, and its share of toxic texts is far above
+    the usual one even after allowing for chance.
     """
-    texts = [(folded(t), toxic) for t, toxic in rows]
-    toxic, clean = Counter(), Counter()
-    for t, bad in texts:
-        (toxic if bad else clean).update(_patterns(t, shortest))
-    n_bad = sum(bad for _, bad in texts)
-    n_good = len(texts) - n_bad
-    base = {f" {w} ": weight for w, weight in BASE_LEXICON.items()}
-    if not n_bad or not n_good:
-        return ToxicityModel(base)
-    learnt = {}
-    for p, t in toxic.items():
-        if t < least:
-            continue
-        c = clean[p]
-        odds = math.log((t + 0.5) / (n_bad + 1)) - math.log((c + 0.5) / (n_good + 1))
-        weight = odds - 1.64 * math.sqrt(1 / (t + 0.5) + 1 / (c + 0.5))
-        # A pattern must speak for toxicity by itself, not only raise its odds.
-        if weight > 0.5 and t > 2 * c:
-            learnt[p] = weight
-    best = dict(sorted(learnt.items(), key=lambda x: (-x[1], x[0]))[:most])
-    model = ToxicityModel({p: max(best.get(p, 0.0), base.get(p, 0.0)) for p in sorted({*best, *base})})
-    x = np.array([model.features(t) for t, _ in rows])
-    y = np.array([bad for _, bad in rows], dtype=float)
-    slope = np.array(model.slope)
-    for _ in range(50):  # logistic regression by Newton's method, lightly pulled to the default
+    counts = (texts.mapInArrow(lambda batches: _counted(batches, shortest), "pattern string, toxic long, clean long")
+              .groupBy("pattern").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
+              .filter((F.col("t") >= least) & (F.col("t") > 2 * F.col("c"))))
+    t, c = F.col("t") + 0.5, F.col("c") + 0.5
+    odds = F.log(t / (n_toxic + 1)) - F.log(c / (n_clean + 1))
+    weighed = counts.select("pattern", (odds - 1.64 * F.sqrt(1 / t + 1 / c)).alias("weight")).filter("weight > 0.5")
+    return {r.pattern: r.weight for r in weighed.collect()}
+
+
+def fit_slope(features: list[tuple[float, ...]], toxic: list[bool]) -> tuple[float, ...]:
+    """The scale of the score: logistic regression by Newton's method, lightly pulled to the default."""
+    x, y = np.array(features), np.array(toxic, dtype=float)
+    usual = np.array(ToxicityModel({}).slope)
+    slope = usual
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ slope, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(3),
-                               x.T @ (p - y) + 0.1 * (slope - ToxicityModel({}).slope))
-        slope = slope - step
-    model.slope = tuple(float(v) for v in slope)
+        slope = slope - np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(3),
+                                        x.T @ (p - y) + 0.1 * (slope - usual))
+    return tuple(float(v) for v in slope)
+
+
+def fit_toxicity(texts: DataFrame) -> ToxicityModel:
+    """Learns the lexicon and the scale of the score from ``text`` and ``toxic``, one row a labelled text.
+
+    Spark's driver gets the lexicon and three numbers a text, never the texts. With
+    labels of one kind only, or none, the model is the usual lexicon.
+    """
+    base = {f" {w} ": weight for w, weight in BASE_LEXICON.items()}
+    with cached(texts) as texts:
+        n_toxic, n_clean = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+        if not n_toxic or not n_clean:
+            return ToxicityModel(base)
+        learnt = learn_lexicon(texts, n_toxic, n_clean)
+        model = ToxicityModel({p: max(learnt.get(p, 0.0), base.get(p, 0.0)) for p in sorted({*learnt, *base})})
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [model.features(x.as_py()) for x in batch.column("text")]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column("toxic")],
+                                                 ["features", "toxic"])
+
+        rows = sorted((tuple(r.features), r.toxic)
+                      for r in texts.mapInArrow(measure, "features array<double>, toxic boolean").collect())
+    model.slope = fit_slope([f for f, _ in rows], [bad for _, bad in rows])
     return model
 
 
@@ -155,13 +182,12 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, samp
     """Fits the model on at most ``sample`` labelled documents, those smallest by a seeded hash of the id.
 
     ``labels`` has ``doc_id`` and ``toxic``; ``usable`` says, from ``doc_id``,
-    which may be learnt from. The sample's whole texts are read by Spark's driver.
+    which may be learnt from. Null texts count as empty.
     """
     known = labels.filter("toxic is not null").filter(usable).groupBy(F.col("doc_id").alias("id")).agg(
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id", F.lit(seed))).limit(sample)
     rows = documents.select(documents[doc_id].alias("id"), text_of(documents, text).alias("text"))
-    got = rows.join(F.broadcast(known), "id").select("text", (F.col("toxic") == 1).alias("toxic"))
-    return fit_toxicity(sorted((r.text, r.toxic) for r in got.toLocalIterator()))
+    return fit_toxicity(rows.join(F.broadcast(known), "id").select("text", (F.col("toxic") == 1).alias("toxic")))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -197,11 +197,11 @@ def test_components_of_a_long_path(spark):
     assert len({roots[i] for i in range(41)}) == 1 and roots[100] == roots[101] != roots[0]
 
 
-def test_toxicity_sees_through_disguises():
+def test_toxicity_sees_through_disguises(spark):
     assert folded("You 1d10t!") == " you idiot "
     rows = [(f"{_prose(20, i)} you idiot {_prose(5, i + 500)}", True) for i in range(30)]
     rows += [(_prose(25, i + 1000), False) for i in range(90)]
-    model = fit_toxicity(rows)
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic boolean"))
     assert model.score(f"{_prose(20, 9)} IDI0T") > 0.5 > model.score(_prose(20, 9))
     assert model.score("put it in the trash can " + _prose(20, 8)) == pytest.approx(model.score(_prose(26, 8)), abs=0.05)
 
