@@ -1,10 +1,10 @@
 """Finding licence texts by a positional index of rare words.
 
 Every licence template is a list of words. The index holds, for each template,
-its rarest word by document frequency in the corpus (highest IDF) and where it
-stands in the template. A file is searched for those words only; each hit gives
-the place where the template would begin, and the template's words are compared
-there. Templates longer than a phrase may differ in some words, as long as all
+its rarest words by document frequency in the corpus (highest IDF) and where they
+stand in the template. A file is searched for those words only. Each hit gives
+a place where the template would begin; where all of a template's rare words
+agree on the place, its words are compared. Templates longer than a phrase may differ in some words, as long as all
 of their key phrases are present.
 """
 
@@ -60,49 +60,56 @@ SENTENCES = (
 )
 
 
-def rarest_words(words: DataFrame, templates: Sequence[Template]) -> dict[Template, str]:
-    """The word of each template that fewest rows of ``words`` hold (by name if tied), over all rows.
+def rarest_words(words: DataFrame, templates: Sequence[Template], most: int = 2) -> dict[Template, list[str]]:
+    """The ``most`` words of each template that fewest rows of ``words`` hold, rarest first, over all rows.
 
-    A word is taken from the key phrases, which every match must hold.
+    Words are taken from the key phrases, which every match must hold; ties go by name.
     """
     choices = {t: sorted({w for k in t.keys or (t.text,) for w in k.split()}) for t in templates}
     known = sorted({w for c in choices.values() for w in c})
     held = words.select(F.explode(F.array_intersect("words", F.array(*[F.lit(w) for w in known]))).alias("word"))
     rows = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}  # one row a template word
-    return {t: min(c, key=lambda w: (rows.get(w, 0), w)) for t, c in choices.items()}
+    return {t: sorted(c, key=lambda w: (rows.get(w, 0), w))[:most] for t, c in choices.items()}
 
 
 def _array(words: Sequence[str]) -> Column:
     return F.array(*[F.lit(w) for w in words])
 
 
-def _places(template: Template, anchor: str, likeness: float) -> Column:
+def _starts(text: Sequence[str], key_places: set[int], rare: Sequence[str]) -> Column:
+    """Where a template can begin: the places on which the hits of all its rare words agree."""
+    def starts(word: str) -> Column:
+        hits = F.filter("hits", lambda h: h.word == word)
+        offsets = F.array(*[F.lit(i) for i in sorted(key_places) if text[i] == word])
+        return F.flatten(F.transform(hits, lambda h: F.transform(offsets, lambda i: h.at - i)))
+
+    agreed = starts(rare[0])
+    for word in rare[1:]:
+        agreed = F.array_intersect(agreed, starts(word))
+    return F.filter(F.array_distinct(agreed), lambda s: s >= 0)
+
+
+def _places(template: Template, rare: Sequence[str], likeness: float) -> Column:
     """Where the template begins: an array of (start, share of its words found there)."""
     text = template.text.split()
-    found = []
-    for offset in [i for i, w in enumerate(text) if w == anchor]:
-        starts = F.transform(F.filter("hits", lambda h: h.word == anchor), lambda h: h.at - offset)
-        if not template.keys:
-            here = F.filter(starts, lambda s: (s >= 0) & (F.slice("words", F.greatest(s, F.lit(0)) + 1, len(text)) == _array(text)))
-            found.append(F.transform(here, lambda s: F.struct(s.alias("start"), F.lit(1.0).alias("share"))))
-            continue
-        keys = [k.split() for k in template.keys]
-        at = [next(i for i in range(len(text)) if text[i:i + len(k)] == k) for k in keys]
+    keys = [k.split() for k in template.keys or (template.text,)]
+    at = [next(i for i in range(len(text)) if text[i:i + len(k)] == k) for k in keys]
+    starts = _starts(text, {o + i for k, o in zip(keys, at, strict=True) for i in range(len(k))}, rare)
 
-        def complete(s: Column) -> Column:
-            ok = s >= 0
-            for k, o in zip(keys, at, strict=True):
-                ok = ok & (F.slice("words", F.greatest(s, F.lit(0)) + o + 1, len(k)) == _array(k))
-            return ok
+    def complete(s: Column) -> Column:
+        ok = F.lit(True)
+        for k, o in zip(keys, at, strict=True):
+            ok = ok & (F.slice("words", s + o + 1, len(k)) == _array(k))
+        return ok
 
-        def share(s: Column) -> Column:
-            same = F.zip_with(F.slice("words", F.greatest(s, F.lit(0)) + 1, len(text)), _array(text),
-                              lambda a, b: F.when(a == b, 1).otherwise(0))
-            return F.aggregate(same, F.lit(0), lambda x, y: x + y) / float(len(text))
+    def share(s: Column) -> Column:
+        if not template.keys:
+            return F.lit(1.0)
+        same = F.zip_with(F.slice("words", s + 1, len(text)), _array(text), lambda a, b: F.when(a == b, 1).otherwise(0))
+        return F.aggregate(same, F.lit(0), lambda x, y: x + y) / float(len(text))
 
-        scored = F.transform(F.filter(starts, complete), lambda s: F.struct(s.alias("start"), share(s).alias("share")))
-        found.append(F.filter(scored, lambda x: x.share >= likeness))
-    return F.array_distinct(F.concat(*found)) if len(found) > 1 else found[0]
+    scored = F.transform(F.filter(starts, complete), lambda s: F.struct(s.alias("start"), share(s).alias("share")))
+    return F.filter(scored, lambda x: x.share >= likeness) if template.keys else scored
 
 
 def find_licenses(documents: DataFrame, templates: Sequence[Template] = PHRASES + SENTENCES,
@@ -123,17 +130,17 @@ def find_licenses(documents: DataFrame, templates: Sequence[Template] = PHRASES
     rows = computed_once(documents.select(
         F.struct(*[documents[c] for c in others]).alias("doc"),
         F.regexp_extract_all(ascii_lower(text_of(documents, text)), F.lit(WORD), F.lit(0)).alias("words")))
-    anchors = rarest_words(rows, templates)
-    rare = _array(sorted(set(anchors.values())))
-    # Most texts hold none of the rare words; only the others have their words numbered.
+    rare = rarest_words(rows, templates)
+    rarest = _array(sorted({words[0] for words in rare.values()}))
+    # Most texts hold no template's rarest word; only the others have their words numbered.
     numbered = F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
     none = F.expr("cast(array() as array<struct<word:string,at:int>>)")
-    hits = F.when(F.arrays_overlap("words", rare), F.filter(
-        numbered, lambda h: h.word.isin(*sorted(set(anchors.values()))))).otherwise(none)
+    hits = F.when(F.arrays_overlap("words", rarest), F.filter(
+        numbered, lambda h: h.word.isin(*sorted({w for words in rare.values() for w in words})))).otherwise(none)
     rows = computed_once(rows.withColumn("hits", hits))
     rows = computed_once(rows.select(
         "doc", F.size("words").cast("long").alias("n_words"),
-        *[_places(t, anchors[t], likeness).alias(f"t{i}") for i, t in enumerate(templates)]))
+        *[_places(t, rare[t], likeness).alias(f"t{i}") for i, t in enumerate(templates)]))
     columns = dict(enumerate(templates))
     base = F.flatten(F.array(*[F.col(f"t{i}.start") for i, t in columns.items() if t.base]))
 
