@@ -16,6 +16,7 @@ from tableprofile.operators.frequencies import top_with_other_buckets, value_cou
 from tableprofile.operators.joins import join_on
 from tableprofile.plans.profile import SUMMARY_COLUMNS, summarize
 from tableprofile.session import run_dir
+from tableprofile.streaming import BATCH_BYTES
 from tableprofile.streaming.counts import current_frequencies, run_frequency_stream, stream_columns
 from tableprofile.streaming.lateness import daily_counts_with_lateness, read_log, run_log_stream
 
@@ -35,11 +36,14 @@ def _use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(key, _ROCKSDB)
 
 
-def readings_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The readings log as a streaming DataFrame, from one Parquet file or a folder of them."""
+def readings_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The readings log as a streaming DataFrame, from one Parquet file or a folder of them.
+
+    A micro-batch takes files of up to ``batch_bytes`` together, and at least one.
+    """
     schema = read_table(spark, folder, "readings").schema
     # A pattern that fits this one name: a stream takes a single file only by pattern.
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{folder}/readings.parque[t]"))
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tableprofile.jobs import streams
 from tableprofile.operators.frequencies import top_with_other_buckets
 from tableprofile.operators.joins import join_on
 from tableprofile.plans.profile import SUMMARY_COLUMNS, column_summary, summarize
@@ -61,6 +62,19 @@ def test_current_counts_are_read_from_the_last_snapshot(spark, tmp_path):
     assert {r.text: r.n for r in current_frequencies(spark, output).collect()} == {"a": 3, "b": 2, "c": 1, None: 1}
 
 
+def test_small_files_of_the_log_are_counted_in_one_batch(spark, sf001, tmp_path):
+    readings = spark.read.parquet(f"{sf001}/readings.parquet")
+    folder, state = str(tmp_path / "in"), tmp_path / "state"
+    readings.repartition(5).write.parquet(f"{folder}/readings.parquet")
+    top = streams.device_top_stream(spark, folder, str(state)).collect()
+    assert sum(r.n for r in top) == readings.count()
+    assert len(list((state / "changes" / "kind=change").glob("batch=*"))) == 1
+    # Smaller batches take the same files one by one.
+    stream = streams.readings_stream(spark, folder, batch_bytes=1)
+    run_frequency_stream(stream, str(tmp_path / "ck"), str(tmp_path / "out"), ["device"])
+    assert len(list((tmp_path / "out" / "kind=change").glob("batch=*"))) == 5
+
+
 def brute_force_lateness(rows, delay=dt.timedelta(hours=24)):
     """Each row against every row that arrived strictly before it."""
     counts, late = {}, 0
