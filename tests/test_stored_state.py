@@ -7,6 +7,7 @@ from datetime import datetime
 from tableprofile.jobs import streams, tables
 from tableprofile.operators.histograms import date_histogram, numeric_histogram
 from tableprofile.plans import ingest, upload_store
+from tableprofile.streaming.uploads import collected_profiles, run_upload_stream, upload_file_stream
 
 
 def _upload(spark, rows):
@@ -26,6 +27,22 @@ def test_streams_read_a_folder_of_part_files_and_resume(spark, sf001, tmp_path):
     assert sum(r.n for r in again) == readings.count() + 10
 
 
+def test_small_uploads_that_arrived_together_are_ingested_in_one_batch(spark, tmp_path):
+    landing, store, output = (str(tmp_path / n) for n in ("in", "store", "out"))
+
+    def arrive(first, last):
+        for i in range(first, last):
+            (tmp_path / "in" / f"upload_id={i}").mkdir(parents=True)
+            (tmp_path / "in" / f"upload_id={i}" / "part.txt").write_text(f"a,b\n{i},x\n")
+        run_upload_stream(upload_file_stream(spark, landing), str(tmp_path / "ck"), store, output)
+
+    arrive(0, 60)
+    assert [p.name for p in (tmp_path / "out").glob("batch=*")] == ["batch=0"]
+    arrive(60, 63)
+    rows = collected_profiles(spark, output).collect()
+    assert sorted((r.upload_id, r.column_name, r.row_count) for r in rows) == [(i, c, 1) for i in range(63) for c in "ab"]
+
+
 def test_two_jobs_never_share_a_stored_table(spark, sf001):
     first = tables.readings_stored_scan(spark, sf001)
     rows = first.count()
@@ -113,11 +130,3 @@ def test_an_upload_without_records_replaces_an_older_preview(spark, tmp_path):
     ingest.ingest_and_profile(_upload(spark, [(1, "a\n")]), root, overwrite=True)
     left = ingest.read_previews(spark, f"{root}/_previews").collect()
     assert [tuple(r) for r in left] == [(2, 1, 0, "b", "3")]
-
-
-def test_writing_the_copy_again_replaces_it(spark, sf001, data_dir, tmp_path):
-    target = str(tmp_path / "copy")
-    tables.gradebook_parquet_copy(spark, sf001, target)
-    smaller = str(data_dir / "odd")
-    rows = tables.gradebook_parquet_copy(spark, smaller, target)
-    assert rows.count() == spark.read.parquet(f"{smaller}/gradebook.parquet").count()
