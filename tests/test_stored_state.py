@@ -130,3 +130,21 @@ def test_an_upload_without_records_replaces_an_older_preview(spark, tmp_path):
     ingest.ingest_and_profile(_upload(spark, [(1, "a\n")]), root, overwrite=True)
     left = ingest.read_previews(spark, f"{root}/_previews").collect()
     assert [tuple(r) for r in left] == [(2, 1, 0, "b", "3")]
+
+
+def test_previews_of_many_uploads_share_files(spark, tmp_path):
+    root = str(tmp_path / "store")
+    ingest.ingest_and_profile(_upload(spark, [(i, f"a\n{i}\n") for i in range(100)]), root)
+    ingest.ingest_and_profile(_upload(spark, [(7, "a\nnew\n")]), root, overwrite=True)
+    shown = ingest.read_previews(spark, f"{root}/_previews").collect()
+    assert {r.upload_id: r.value for r in shown} == {i: "new" if i == 7 else str(i) for i in range(100)}
+    assert len(shown) == 100
+    assert len(list((tmp_path / "store" / "_previews").rglob("*.parquet"))) < 50
+
+
+def test_writing_the_copy_again_replaces_it(spark, sf001, data_dir, tmp_path):
+    target = str(tmp_path / "copy")
+    tables.gradebook_parquet_copy(spark, sf001, target)
+    smaller = str(data_dir / "odd")
+    rows = tables.gradebook_parquet_copy(spark, smaller, target)
+    assert rows.count() == spark.read.parquet(f"{smaller}/gradebook.parquet").count()
