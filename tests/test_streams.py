@@ -75,6 +75,15 @@ def test_small_files_of_the_log_are_counted_in_one_batch(spark, sf001, tmp_path)
     assert len(list((tmp_path / "out" / "kind=change").glob("batch=*"))) == 5
 
 
+def test_summary_of_a_log_of_small_files_takes_one_batch(spark, sf001, tmp_path):
+    readings = spark.read.parquet(f"{sf001}/readings.parquet")
+    folder, state = str(tmp_path / "in"), tmp_path / "state"
+    readings.repartition(4).write.parquet(f"{folder}/readings.parquet")
+    got = streams.readings_summary_stream(spark, folder, str(state)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, column_summary(readings).collect()))
+    assert len(list((state / "changes" / "kind=change").glob("batch=*"))) == 1
+
+
 def brute_force_lateness(rows, delay=dt.timedelta(hours=24)):
     """Each row against every row that arrived strictly before it."""
     counts, late = {}, 0
