@@ -84,6 +84,15 @@ def test_summary_of_a_log_of_small_files_takes_one_batch(spark, sf001, tmp_path)
     assert len(list((state / "changes" / "kind=change").glob("batch=*"))) == 1
 
 
+def test_value_counts_of_a_log_of_small_files_take_one_batch(spark, sf001, tmp_path):
+    readings = spark.read.parquet(f"{sf001}/readings.parquet")
+    folder, state = str(tmp_path / "in"), tmp_path / "state"
+    readings.repartition(4).write.parquet(f"{folder}/readings.parquet")
+    got = {None if r.is_null else r.label: r.n for r in streams.status_value_counts_stream(spark, folder, str(state)).collect()}
+    assert got == {r.status: r["count"] for r in readings.groupBy("status").count().collect()}
+    assert len(list((state / "changes" / "kind=change").glob("batch=*"))) == 1
+
+
 def brute_force_lateness(rows, delay=dt.timedelta(hours=24)):
     """Each row against every row that arrived strictly before it."""
     counts, late = {}, 0
