@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tableprofile.functions.names import clean_names, normalized_names, unique_names
 from tableprofile.plans import ingest
-from tableprofile.sources.csv import parse_bodies, scan_fields
+from tableprofile.sources.csv import BIGINT, DECIMAL, DOUBLE, INT, STRING, parse_bodies, scan_fields, value_kind
 
 
 def uploads(spark, bodies):
@@ -110,3 +110,11 @@ def test_csv_files_read_with_inferred_types(spark, tmp_path):
     rows = read_csv(spark, str(multi)).orderBy("id").collect()
     assert [r["t"] for r in rows] == ["l1\nl2", None, None, "  ", None, "a"]
     assert read_csv(spark, str(multi), multiLine=False).count() == 7
+
+
+def test_integers_of_any_length_get_the_narrowest_kind(spark):
+    kinds = {"999999999": INT, "-2147483648": INT, "2147483648": BIGINT, "+0000000000000000000000000012": INT,
+             "-9223372036854775808": BIGINT, "9223372036854775808": DECIMAL, "0" * 40 + "2147483648": BIGINT,
+             "1" * 38: DECIMAL, "1" * 39: DOUBLE, "-2147483648\r\n": INT, "1e5": DOUBLE, "xInf": STRING, "-Inf": DOUBLE}
+    df = spark.createDataFrame([(v,) for v in kinds], "v string")
+    assert {r.v: r.kind for r in df.select("v", value_kind(F.col("v")).alias("kind")).collect()} == kinds
