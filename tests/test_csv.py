@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tableprofile.functions.names import clean_names, normalized_names, unique_names
 from tableprofile.plans import ingest
-from tableprofile.sources.csv import BIGINT, DECIMAL, DOUBLE, INT, STRING, parse_bodies, scan_fields, value_kind
+from tableprofile.sources.csv import (
+    BIGINT, DECIMAL, DOUBLE, INT, STRING, has_records, parse_bodies, scan_fields, value_kind)
 
 
 def uploads(spark, bodies):
@@ -118,3 +119,11 @@ def test_integers_of_any_length_get_the_narrowest_kind(spark):
              "1" * 38: DECIMAL, "1" * 39: DOUBLE, "-2147483648\r\n": INT, "1e5": DOUBLE, "xInf": STRING, "-Inf": DOUBLE}
     df = spark.createDataFrame([(v,) for v in kinds], "v string")
     assert {r.v: r.kind for r in df.select("v", value_kind(F.col("v")).alias("kind")).collect()} == kinds
+
+
+def test_texts_without_records_are_told_without_splitting(spark):
+    bodies = ["", "\n", "\r\n\r\n", "\r", "\r\r\n", "\ufeff", "\ufeff\r\n", "\n\ufeff\n", "\ufeff\ufeff", " ", "a", '"\n"', ",", None]
+    df = spark.createDataFrame(list(enumerate(bodies)), "upload_id long, body string")
+    split = {r.upload_id for r in parse_bodies(df).filter("header is not null").collect()}
+    assert {r.upload_id for r in df.filter(has_records(F.col("body"))).collect()} == split
+    assert {bodies[i] for i in split} == {"\r\r\n", "\n\ufeff\n", "\ufeff\ufeff", " ", "a", '"\n"', ","}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tableprofile.jobs import streams, tables
 from tableprofile.operators.histograms import date_histogram, numeric_histogram
 from tableprofile.plans import ingest, upload_store
@@ -124,6 +126,31 @@ def test_an_upload_has_one_visible_copy_and_a_lost_one_is_reported(spark, tmp_pa
     assert spark.read.parquet(str(folder)).count() == 2
 
 
+def test_stored_copies_are_read_by_many_tasks(spark, tmp_path):
+    root = str(tmp_path / "store")
+    upload_store.store_uploads(ingest.parse_uploads(_upload(spark, [(i, f"a\n{i}\n") for i in range(40)])), root)
+    fields = upload_store.stored_fields(upload_store.stored_copies(spark, root), root)
+    assert sorted(int(r.value) for r in fields.collect()) == list(range(40))
+    assert fields.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_only_uploads_without_a_complete_copy_are_parsed(spark, tmp_path, monkeypatch):
+    root, parse, parsed = str(tmp_path / "store"), ingest.parse_uploads, []
+    assert upload_store.stored_copies(spark, root).count() == 0
+    ingest.store_missing(_upload(spark, [(1, "a\n1\n2\n"), (2, "b\n3\n"), (3, "c\n4\n")]), root)
+    (tmp_path / "store" / "upload-id=3" / "copy.parquet").write_bytes(b"PAR1")  # what a stopped write left
+
+    def noted(uploads):
+        parsed.extend(r.upload_id for r in uploads.collect())
+        return parse(uploads)
+
+    monkeypatch.setattr(ingest, "parse_uploads", noted)
+    uploads = _upload(spark, [(1, "a\n1\n2\n"), (2, ""), (3, "c\n4\n"), (4, "d\n"), (5, "\n")])
+    copies = ingest.store_missing(uploads, root).collect()
+    assert sorted(parsed) == [3, 4, 5]
+    assert {r.upload_id: r.stored_rows for r in copies} == {1: 2, 3: 1, 4: 0}
+
+
 def test_an_upload_without_records_replaces_an_older_preview(spark, tmp_path):
     root = str(tmp_path / "store")
     ingest.ingest_and_profile(_upload(spark, [(1, "a\n1\n2\n"), (2, "b\n3\n")]), root)
